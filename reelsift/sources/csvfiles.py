@@ -8,6 +8,11 @@ so Spark reads one task per file and scales with the number of files.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +54,8 @@ def read_csv(
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
@@ -62,10 +69,59 @@ def read_csv(
     return df
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_path`` and its whole text as ``content``."""
+def read_whole_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """One row per file under ``path``: its ``file_path`` and whole text as
+    ``content``.  Each file is read by one task."""
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", glob)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
     )
+
+
+def _field_counter():
+    """Task function: per file, the 1-based number and field count of every
+    record after the header whose field count differs from the header's.
+    Built as a closure so Spark ships it to executors by value."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out_name, out_no, out_count = [], [], []
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                text = content[1:] if content.startswith("\ufeff") else content
+                header_width = None
+                number = 0
+                for record in csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True):
+                    if not record:
+                        continue
+                    if header_width is None:
+                        header_width = len(record)
+                        continue
+                    number += 1
+                    if len(record) != header_width:
+                        out_name.append(name)
+                        out_no.append(number)
+                        out_count.append(len(record))
+        yield pd.DataFrame(
+            {
+                "file_name": pd.Series(out_name, dtype=object),
+                "record_no": pd.Series(out_no, dtype="int32"),
+                "field_count": pd.Series(out_count, dtype="int32"),
+            }
+        )
+
+    return count
+
+
+def malformed_records(files: DataFrame) -> DataFrame:
+    """Records whose number of fields differs from their file's header.
+
+    ``files`` has one row per file with ``file_name`` and ``content``.  Spark's
+    CSV reader pads short records and cuts long ones without saying so, so
+    field counts are taken with Python's CSV parser, one file at a time inside
+    the tasks that hold the files; blank lines are not records.
+    """
+    return files.select("file_name", "content").mapInPandas(
+        _field_counter(), "file_name string, record_no int, field_count int"
+    )
