@@ -66,18 +66,27 @@ def valid_movies(
     ``columns`` limits the output to ``movie_id`` and the given catalogue
     columns.  NULL tests on the raw text are applied first, where the Parquet
     scan can use them, then the typed tests.  The surviving row of a movie is
-    the one smallest on the output columns, in catalogue order, NULL last.
+    the one with the smallest title, then smallest on the output columns in
+    catalogue order, NULL last; only those columns cross the shuffle.
     """
     wanted = MOVIE_COLUMNS if columns is None else ["movie_id"] + [
         c for c in MOVIE_COLUMNS if c in columns and c != "movie_id"
     ]
-    needed = [c for c in MOVIE_COLUMNS if c in wanted or c in required]
+    carried = _survivor_order(wanted, required)
+    needed = [c for c in MOVIE_COLUMNS if c in carried or c in required]
     pre = raw.select(*needed)
     for c in required:
         pre = pre.where(F.col(c).isNotNull())
     typed = cast_lenient(pre, {c: t for c, t in MOVIE_TYPES.items() if c in needed})
-    kept = drop_missing(typed, required).select(*wanted)
-    return dedupe(kept, ["movie_id"])
+    kept = drop_missing(typed, required).select("movie_id", *carried)
+    return dedupe(kept, ["movie_id"], prefer=carried).select(*wanted)
+
+
+def _survivor_order(wanted: Sequence[str], required: Sequence[str]) -> list[str]:
+    """Columns that decide which row of a movie survives: the title first,
+    when it is required to be present, then the output columns in order."""
+    lead = ["title"] if "title" in required else []
+    return lead + [c for c in wanted if c != "movie_id" and c not in lead]
 
 
 def valid_movies_sql(columns: Sequence[str] | None = None, required: Sequence[str] = ANALYSIS_REQUIRED) -> str:
@@ -88,9 +97,10 @@ def valid_movies_sql(columns: Sequence[str] | None = None, required: Sequence[st
     conds = " AND ".join(f"{c} IS NOT NULL" for c in required)
     if "rating_score" in required:
         conds += " AND NOT isnan(rating_score)"
+    order = _survivor_order(wanted, required)
     return f"""typed AS ({sql.typed_movies()}),
 kept AS (SELECT * FROM typed WHERE {conds}),
-valid AS ({sql.deduped('kept', wanted)})"""
+valid AS ({sql.deduped('kept', wanted, order)})"""
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,9 +35,11 @@ def typed_movies(source: str = "movies") -> str:
 FROM {source}"""
 
 
-def deduped(source: str, columns: list[str], key: str = "movie_id") -> str:
-    """One row per key: the row smallest on ``columns`` in order, NULL last."""
-    order = ", ".join(f"{c} ASC NULLS LAST" for c in columns if c != key) or key
+def deduped(source: str, columns: list[str], order_by: list[str] | None = None, key: str = "movie_id") -> str:
+    """One row per key: the row smallest on ``order_by`` (default ``columns``)
+    in order, NULL last."""
+    ranked = order_by if order_by is not None else columns
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in ranked if c != key) or key
     cols = ", ".join(columns)
     return f"""SELECT {cols} FROM {source}
 QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"""

@@ -49,8 +49,6 @@ def duck():
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for scale in ("sf0.001", "sf0.01"):
-        pass
     return con
 
 
