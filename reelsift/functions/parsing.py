@@ -39,19 +39,16 @@ def _col(c: str | Column) -> Column:
 def lenient_int(c: str | Column) -> Column:
     """Parse text as a 32-bit integer, cutting any fraction; NULL if it does not parse."""
     c = _col(c)
-    matched = c.rlike(INT_PATTERN)
-    sign = F.regexp_extract(c, INT_PATTERN, 1)
-    digits = F.regexp_extract(c, INT_PATTERN, 2)
-    # A leading '0' keeps '' (as in '.5') and '-' (as in '-.5') parseable.
-    text = F.concat(sign, F.lit("0"), digits)
-    return F.when(matched, text.try_cast("int"))
+    # One match test and one rewrite to sign + '0' + digits; the leading '0'
+    # keeps '' (as in '.5') and '-' (as in '-.5') parseable.
+    text = F.regexp_replace(c, INT_PATTERN, "$10$2")
+    return F.when(c.rlike(INT_PATTERN), text.try_cast("int"))
 
 
 def lenient_double(c: str | Column) -> Column:
     """Parse text as a double; 'NaN' is NaN and anything unparsable is NULL."""
     c = _col(c)
-    number = F.regexp_extract(c, DOUBLE_PATTERN, 1)
-    return (
-        F.when(c.rlike(DOUBLE_PATTERN), number.try_cast("double"))
-        .when(c.rlike(NAN_PATTERN), F.lit(float("nan")))
+    number = F.regexp_replace(c, DOUBLE_PATTERN, "$1")
+    return F.when(c.rlike(DOUBLE_PATTERN), number.try_cast("double")).when(
+        c.rlike(NAN_PATTERN), F.lit(float("nan"))
     )

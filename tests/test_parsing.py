@@ -15,6 +15,8 @@ from reelsift.plans import duckdb_sql
 INT_CASES = [
     ("1994", 1994),
     (" 12 ", 12),
+    ("\t12\r\n", 12),
+    ("12\x7f", 12),
     ("+7", 7),
     ("007", 7),
     ("1994.0", 1994),
@@ -44,6 +46,8 @@ INT_CASES = [
 DOUBLE_CASES = [
     ("7.4", 7.4),
     (" 7.4 ", 7.4),
+    ("\t7.4\n", 7.4),
+    ("7.4\x7f", 7.4),
     ("7.4 ", 7.4),
     ("-3", -3.0),
     (".5", 0.5),
