@@ -24,7 +24,7 @@ def split_tags(c: str | Column, sep: str = "/") -> Column:
 
 def nonempty_tags(c: str | Column, sep: str = "/", distinct: bool = False) -> Column:
     """Pieces of ``c`` without the empty tag, optionally without repeats."""
-    tags = F.filter(split_tags(c, sep), lambda t: t != F.lit(""))
+    tags = F.array_remove(split_tags(c, sep), "")
     return F.array_distinct(tags) if distinct else tags
 
 

@@ -21,4 +21,4 @@ WHITESPACE_PATTERN = (
 def split_words(c: str | Column) -> Column:
     """Array of the words of ``c``; empty for blank text, NULL for NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.filter(F.split(c, WHITESPACE_PATTERN, -1), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(c, WHITESPACE_PATTERN, -1), "")

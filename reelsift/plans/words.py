@@ -15,7 +15,7 @@ from reelsift.operators.words import (
     word_count,
 )
 from reelsift.plans.catalogue import valid_movies, valid_movies_sql
-from reelsift.sources.tables import read_table
+from reelsift.sources.tables import read_table, spread
 
 # White-space characters that separate words, as an RE2 pattern for DuckDB.
 DUCKDB_WHITESPACE = (
@@ -35,9 +35,14 @@ FROM (SELECT unnest({_duck_words(col)}) AS word FROM {table} WHERE {col} IS NOT
 GROUP BY word{tail}"""
 
 
+def _text(spark: SparkSession, tables_dir: str, table: str, col: str) -> DataFrame:
+    """One text column of a table, spread over all cores for splitting."""
+    return spread(read_table(spark, tables_dir, table).select(col))
+
+
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of every word over all text lines, sorted by word."""
-    return word_count(read_table(spark, tables_dir, "text_lines"), "text").orderBy("word")
+    return word_count(_text(spark, tables_dir, "text_lines", "text"), "text").orderBy("word")
 
 
 WORD_COUNT_SQL = _count_sql("text_lines", "text")
@@ -45,7 +50,7 @@ WORD_COUNT_SQL = _count_sql("text_lines", "text")
 
 def run_document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of every word over the document corpus, sorted by word."""
-    return word_count(read_table(spark, tables_dir, "documents"), "text").orderBy("word")
+    return word_count(_text(spark, tables_dir, "documents", "text"), "text").orderBy("word")
 
 
 DOCUMENT_WORD_COUNT_SQL = _count_sql("documents", "text")
@@ -53,7 +58,7 @@ DOCUMENT_WORD_COUNT_SQL = _count_sql("documents", "text")
 
 def run_summary_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of every word over the raw catalogue's synopses."""
-    return word_count(read_table(spark, tables_dir, "movies"), "summary")
+    return word_count(_text(spark, tables_dir, "movies", "summary"), "summary")
 
 
 SUMMARY_WORD_COUNT_SQL = _count_sql("movies", "summary", order=False)
@@ -61,7 +66,8 @@ SUMMARY_WORD_COUNT_SQL = _count_sql("movies", "summary", order=False)
 
 def run_line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per word occurrence of every text line, with its position."""
-    return tokenize(read_table(spark, tables_dir, "text_lines"), "text", keep=["line_id"], position="position")
+    lines = spread(read_table(spark, tables_dir, "text_lines").select("line_id", "text"))
+    return tokenize(lines, "text", keep=["line_id"], position="position")
 
 
 LINE_TOKENS_SQL = f"""SELECT line_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS position, unnest(w) AS word
@@ -70,7 +76,7 @@ FROM (SELECT line_id, {_duck_words('text')} AS w FROM text_lines)"""
 
 def run_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent words of all text lines."""
-    return top_words(word_count(read_table(spark, tables_dir, "text_lines"), "text"), 20)
+    return top_words(word_count(_text(spark, tables_dir, "text_lines", "text"), "text"), 20)
 
 
 TOP_WORDS_SQL = f"""SELECT * FROM ({_count_sql('text_lines', 'text', order=False)})
@@ -78,11 +84,11 @@ ORDER BY word_count DESC, word LIMIT 20"""
 
 
 def run_approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_words(read_table(spark, tables_dir, "text_lines"), "text")
+    return approx_distinct_words(_text(spark, tables_dir, "text_lines", "text"), "text")
 
 
 def run_approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    words = tokenize(read_table(spark, tables_dir, "text_lines"), "text")
+    words = tokenize(_text(spark, tables_dir, "text_lines", "text"), "text")
     return heavy_hitters(words, support=0.005, error=0.001)
 
 
