@@ -480,3 +480,21 @@ def genre_count_medians(valid: DataFrame, rel_err: float = 0.01) -> DataFrame:
 
 def run_genre_count_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_count_medians(valid_movies(_movies(spark, tables_dir), ["rating_count", "genres"]))
+
+
+def title_collisions(valid: DataFrame) -> DataFrame:
+    """(title, year) pairs shared by several movie ids, titles compared after
+    trimming spaces; empty titles are left out.  Such ids are candidates for
+    the same film entered twice."""
+    titled = valid.select(F.trim("title").alias("title"), "year").where(F.col("title") != "")
+    counts = titled.groupBy("title", "year").agg(F.count(F.lit(1)).alias("movie_count"))
+    return counts.where(F.col("movie_count") >= 2)
+
+
+TITLE_COLLISIONS_SQL = f"""WITH {valid_movies_sql(['title', 'year'])}
+SELECT trim(title) AS title, year, CAST(count(*) AS BIGINT) AS movie_count
+FROM valid WHERE trim(title) <> '' GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def run_title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_collisions(valid_movies(_movies(spark, tables_dir), ["title", "year"]))

@@ -144,3 +144,45 @@ SELECT v.movie_id, v.title, v.original_title, v.year,
   v.genres, v.countries, v.directors, v.summary, l.crawled_at AS last_crawled_at
 FROM valid v LEFT JOIN latest l ON v.movie_id = l.movie_id"""
 
+
+
+def rating_drift(valid: DataFrame, latest: DataFrame) -> DataFrame:
+    """Catalogue movies next to their latest crawled figures, with the change
+    in score and rating count, to spot stale catalogue rows.  Both sides have
+    one row per movie, so the join has no skewed key."""
+    fresh = latest.select(
+        F.col("movie_id").cast("int").alias("movie_id"),
+        F.col("crawled_at"),
+        F.col("rating_score").alias("crawled_score"),
+        F.col("rating_count").alias("crawled_rating_count"),
+    )
+    joined = valid.select(
+        "movie_id", "title", F.col("rating_score").alias("catalogue_score"),
+        F.col("rating_count").alias("catalogue_rating_count"),
+    ).join(fresh, "movie_id")
+    return joined.select(
+        "movie_id",
+        "title",
+        "catalogue_score",
+        "crawled_score",
+        (F.col("crawled_score") - F.col("catalogue_score")).alias("score_change"),
+        "catalogue_rating_count",
+        "crawled_rating_count",
+        (F.col("crawled_rating_count").cast("bigint") - F.col("catalogue_rating_count").cast("bigint")).alias(
+            "rating_count_change"
+        ),
+        "crawled_at",
+    )
+
+
+def run_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = valid_movies(read_table(spark, tables_dir, "movies"), ["title", "rating_score", "rating_count"])
+    return rating_drift(valid, latest_fetch(_crawls(spark, tables_dir)))
+
+
+RATING_DRIFT_SQL = f"""WITH {valid_movies_sql(['title', 'rating_score', 'rating_count'])}, {LATEST_FETCH_CTE}
+SELECT v.movie_id, v.title, v.rating_score AS catalogue_score, l.rating_score AS crawled_score,
+  l.rating_score - v.rating_score AS score_change, v.rating_count AS catalogue_rating_count,
+  l.rating_count AS crawled_rating_count,
+  CAST(l.rating_count AS BIGINT) - CAST(v.rating_count AS BIGINT) AS rating_count_change, l.crawled_at
+FROM valid v JOIN latest l ON v.movie_id = l.movie_id"""
