@@ -69,14 +69,18 @@ def analyse(valid: DataFrame) -> AnalysisResult:
     )
 
 
-def analysis_job(spark: SparkSession, path: str, null_value: str | None = None) -> AnalysisResult:
+def analysis_job(
+    spark: SparkSession, path: str, null_value: str | None = None, view_name: str = "movies"
+) -> AnalysisResult:
     """Read the exports, validate once and build every report.
 
     The valid rows are checkpointed to the shared checkpoint folder, so the
     six reports read one stored table instead of re-reading and re-validating
-    the CSV, and a lost executor does not force revalidation.
+    the CSV, and a lost executor does not force revalidation.  They are also
+    registered as the temporary view ``view_name`` for ad-hoc SQL.
     """
     valid = valid_movies(scan_exports(spark, path, null_value)).checkpoint(eager=True)
+    valid.createOrReplaceTempView(view_name)
     return analyse(valid)
 
 
