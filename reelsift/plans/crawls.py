@@ -81,9 +81,11 @@ def merge_latest_figures(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
     """Catalogue rows with their rating figures replaced by the latest crawled
     ones where those are present, and ``last_crawled_at`` set.
 
-    Both sides hold one row per movie, so the sort-merge join on ``movie_id``
-    has no skewed key.  Crawled movies missing from the catalogue are not
-    added.
+    A fetch only replaces figures that are not newer than it, so merging an
+    older crawl log after a newer one changes nothing, and merging the same
+    log twice gives the same table.  Both sides hold one row per movie, so the
+    sort-merge join on ``movie_id`` has no skewed key.  Crawled movies missing
+    from the catalogue are not added.
     """
     fresh = latest.select(
         F.col("movie_id").cast("int").alias("movie_id"),
@@ -92,27 +94,23 @@ def merge_latest_figures(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("rating_count").alias("_count"),
         F.col("collect_count").alias("_collect"),
     )
-    base = catalogue.drop("last_crawled_at") if "last_crawled_at" in catalogue.columns else catalogue
-    previous = (
-        catalogue.select("movie_id", F.col("last_crawled_at").alias("_prev"))
-        if "last_crawled_at" in catalogue.columns
-        else None
-    )
-    joined = base.join(fresh, "movie_id", "left")
-    if previous is not None:
-        joined = joined.join(previous, "movie_id", "left")
-        last = F.coalesce(F.col("_at"), F.col("_prev"))
-    else:
-        last = F.col("_at")
+    if "last_crawled_at" not in catalogue.columns:
+        catalogue = catalogue.withColumn("last_crawled_at", F.lit(None).cast("timestamp"))
+    joined = catalogue.join(fresh, "movie_id", "left")
+    newer = F.col("_at").isNotNull() & (F.col("last_crawled_at").isNull() | (F.col("_at") >= F.col("last_crawled_at")))
+
+    def take(new: str, old: str):
+        return F.when(newer, F.coalesce(F.col(new), F.col(old))).otherwise(F.col(old))
+
     merged = joined.withColumns(
         {
-            "rating_score": F.coalesce("_score", "rating_score"),
-            "rating_count": F.coalesce("_count", "rating_count"),
-            "collect_count": F.coalesce("_collect", "collect_count"),
-            "last_crawled_at": last,
+            "rating_score": take("_score", "rating_score"),
+            "rating_count": take("_count", "rating_count"),
+            "collect_count": take("_collect", "collect_count"),
+            "last_crawled_at": F.when(newer, F.col("_at")).otherwise(F.col("last_crawled_at")),
         }
     )
-    return merged.select(*base.columns, "last_crawled_at")
+    return merged.select(*catalogue.columns)
 
 
 def upsert_catalogue(spark: SparkSession, table_path: str, crawls: DataFrame) -> DataFrame:

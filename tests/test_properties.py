@@ -186,3 +186,30 @@ def test_latest_fetch_ignores_late_and_repeated_records(spark):
         if status == 200 and (movie not in best or (at, cid) > best[movie][0]):
             best[movie] = ((at, cid), title)
     assert got == {m: t for m, (_, t) in best.items()}
+
+
+def test_upsert_is_idempotent_and_ignores_older_logs(spark, tmp_path):
+    # Made-up catalogue and crawl logs: the second log is older than the first.
+    from reelsift.plans.crawls import upsert_catalogue
+
+    table = str(tmp_path / "catalogue")
+    spark.createDataFrame(
+        [(1, "A", 7.0, 10, 1), (2, "B", 6.0, 20, 2)],
+        "movie_id int, title string, rating_score double, rating_count int, collect_count int",
+    ).write.parquet(table)
+    schema = (
+        "crawl_id long, movie_id long, crawled_at timestamp, http_status int, title string, "
+        "rating_score string, rating_count string, collect_count string"
+    )
+    newer = spark.createDataFrame(
+        [(1, 1, datetime(2026, 6, 5), 200, "A", "7.5", "15", ""), (2, 3, datetime(2026, 6, 5), 200, "C", "9", "1", "1")],
+        schema,
+    )
+    older = spark.createDataFrame([(3, 1, datetime(2026, 6, 1), 200, "A", "5.0", "11", "9")], schema)
+    first = sorted(tuple(r) for r in upsert_catalogue(spark, table, newer).collect())
+    assert first == [
+        (1, "A", 7.5, 15, 1, datetime(2026, 6, 5)),
+        (2, "B", 6.0, 20, 2, None),
+    ]
+    assert sorted(tuple(r) for r in upsert_catalogue(spark, table, newer).collect()) == first
+    assert sorted(tuple(r) for r in upsert_catalogue(spark, table, older).collect()) == first
