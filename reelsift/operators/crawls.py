@@ -111,22 +111,32 @@ def fetch_gaps(crawls: DataFrame, slices: int | None = None, status: int = 200)
     """Per movie: successful fetches, first and last fetch time, and the
     longest gap in seconds between consecutive fetches (NULL for one fetch).
 
-    Fetches are range-partitioned on (movie, time) into ``slices`` pieces, so a
-    movie with a huge number of fetches is cut into time slices handled by
-    different tasks.  Gaps are measured inside each slice, then the gaps
-    across slice boundaries are added from one summary row per slice.
+    Fetches are range-partitioned on (movie, time, crawl_id) into ``slices``
+    pieces, so a movie with a huge number of fetches is cut into time slices
+    handled by different tasks.  Copies of a fetch share all three keys, so
+    they land side by side in one slice and are skipped there without a
+    separate deduplication shuffle.  Gaps are measured inside each slice, then
+    the gaps across slice boundaries are added from one summary row per slice.
     """
-    ok = dedupe_fetches(crawls.where(F.col("http_status") == status).select("crawl_id", "movie_id", "crawled_at"))
-    ok = ok.withColumn("t", F.unix_micros("crawled_at"))
+    ok = crawls.where(F.col("http_status") == status).select(
+        "crawl_id", "movie_id", F.unix_micros("crawled_at").alias("t")
+    )
     n = slices or int(crawls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = ok.repartitionByRange(n, "movie_id", "t", "crawl_id").withColumn("slice", F.spark_partition_id())
     inner = Window.partitionBy("movie_id", "slice").orderBy("t", "crawl_id")
-    gaps = ranged.withColumn("gap", F.col("t") - F.lag("t").over(inner))
-    per_slice = gaps.groupBy("movie_id", "slice").agg(
-        F.count(F.lit(1)).alias("fetches"),
+    first_copy = F.lag("crawl_id").over(inner).isNull() | (F.lag("crawl_id").over(inner) != F.col("crawl_id"))
+    marked = ranged.select(
+        "movie_id",
+        "slice",
+        "t",
+        first_copy.alias("first_copy"),
+        (F.col("t") - F.lag("t").over(inner)).alias("step"),
+    )
+    per_slice = marked.groupBy("movie_id", "slice").agg(
+        F.count_if("first_copy").alias("fetches"),
         F.min("t").alias("lo"),
         F.max("t").alias("hi"),
-        F.max("gap").alias("gap"),
+        F.max(F.when(F.col("first_copy"), F.col("step"))).alias("gap"),
     )
     across = Window.partitionBy("movie_id").orderBy("lo")
     per_slice = per_slice.withColumn("edge", F.col("lo") - F.lag("hi").over(across))
