@@ -84,6 +84,50 @@ def analysis_job(
     return analyse(valid)
 
 
+def write_reports(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each named report as a Parquet table under ``folder`` and return
+    the written tables.  Reports are small, so each is written as one file."""
+    import os
+
+    spark = next(iter(tables.values())).sparkSession
+    out = {}
+    for name, df in tables.items():
+        path = os.path.join(folder, name)
+        df.coalesce(1).write.parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def write_analysis(result: AnalysisResult, folder: str) -> dict[str, DataFrame]:
+    """Store the overview and every report of an analysis run."""
+    return write_reports(
+        {
+            "overview": result.overview,
+            "preview": result.preview,
+            "genre_stats": result.genre_stats,
+            "most_rated": result.most_rated,
+            "decade_trend": result.decade_trend,
+            "country_top3": result.country_top3,
+            "country_genre": result.country_genre,
+        },
+        folder,
+    )
+
+
+def write_cleaning_reports(report: CleaningReport, folder: str) -> dict[str, DataFrame]:
+    """Store the cleaning job's audit, profiles and fill values."""
+    return write_reports(
+        {
+            "audit": report.audit,
+            "missing_before": report.missing_before,
+            "summary_before": report.summary_before,
+            "summary_after": report.summary_after,
+            "fill_values": report.fill_values,
+        },
+        folder,
+    )
+
+
 def benchmark_job(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """The benchmark genre query over CSV exports, as a lazy DataFrame."""
     return genre_stats_unrounded(benchmark_base(scan_exports(spark, path, null_value)))
