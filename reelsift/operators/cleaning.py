@@ -87,19 +87,19 @@ def fit_fill_values(
 def impute(df: DataFrame, fills: DataFrame, suffix: str = "_fill") -> DataFrame:
     """Fill NULL (and NaN) in every column that ``fills`` has a value for.
 
-    ``fills`` is the one-row result of :func:`fit_fill_values`, so the
-    broadcast side of the cross join is a single row whatever the data size.
+    ``fills`` is the one-row result of :func:`fit_fill_values`; its values
+    enter the plan as scalar subqueries, computed once and used as constants,
+    so no join is needed.
     """
     targets = [c[: -len(suffix)] for c in fills.columns if c.endswith(suffix)]
     types = dict(df.dtypes)
-    joined = df.crossJoin(F.broadcast(fills))
     out = {}
     for c in targets:
         col = F.col(c)
         if types[c] in ("double", "float"):
             col = F.nanvl(col, F.lit(None).cast("double"))
-        out[c] = F.coalesce(col, F.col(c + suffix).cast(types[c]))
-    return joined.withColumns(out).select(*df.columns)
+        out[c] = F.coalesce(col, fills.select(c + suffix).scalar().cast(types[c]))
+    return df.withColumns(out)
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] | None = None) -> DataFrame:

@@ -23,9 +23,9 @@ def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
 
 def cleaning_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows before and after a cleaning step and how many were removed."""
-    b = row_count(before, "rows_before")
-    a = row_count(after, "rows_after")
-    return b.crossJoin(a).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+    after_rows = row_count(after, "rows_after").scalar()
+    counts = row_count(before, "rows_before").select("rows_before", after_rows.alias("rows_after"))
+    return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def missing_profile(df: DataFrame) -> DataFrame:

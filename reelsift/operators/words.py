@@ -80,17 +80,14 @@ def heavy_hitters(words: DataFrame, support: float = 0.005, error: float = 0.001
     Returns every word occurring at least ``support * N`` times, none below
     ``support / 2 * N``, each with a count at most ``error / 2 * N`` below the
     truth, where N is the number of words.  Each partition sends a bounded
-    Misra-Gries summary instead of all its distinct words, and the one-row
-    total N is the only broadcast side.
+    Misra-Gries summary instead of all its distinct words; N enters the
+    filter as a scalar subquery.
     """
     counters = int(math.ceil(2.0 / error))
     summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, n long")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("word").isNull()).select(F.col("n").alias("total"))
-    candidates = merged.where(F.col("word").isNotNull())
-    threshold = (support - error / 2.0) * F.col("total")
-    return (
-        candidates.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= threshold)
-        .select("word", F.col("n").alias("word_count"))
+    total = merged.where(F.col("word").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    threshold = (support - error / 2.0) * total.scalar()
+    return merged.where(F.col("word").isNotNull() & (F.col("n") >= threshold)).select(
+        "word", F.col("n").alias("word_count")
     )

@@ -70,6 +70,8 @@ def test_latest_fetch_is_combined_map_side(spark):
     assert "Window" not in text
 
 
-def test_fill_values_join_one_broadcast_row(spark):
-    text = plan(cleaning.run_impute_rating_mean(spark, tables_dir("sf0.001")))
-    assert "BroadcastExchange" in text and "CartesianProduct" not in text
+def test_fill_values_enter_as_scalar_subqueries(spark):
+    for run in (cleaning.run_impute_rating_mean, cleaning.run_impute_count_medians, cleaning.run_cleaning_audit):
+        text = plan(run(spark, tables_dir("sf0.001")))
+        assert "Subquery" in text
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
