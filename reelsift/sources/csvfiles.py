@@ -41,7 +41,10 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder into all-text columns named by the header.
 
-    An empty field reads as NULL unless ``null_value`` names another marker,
+    Columns are named by the first file's header, and every other file's
+    header is checked against those names, so a file listing its columns in
+    another order fails the read instead of being bound by position.  An
+    empty field reads as NULL unless ``null_value`` names another marker,
     in which case empty fields stay empty strings.  Short records are padded
     with NULL and extra fields dropped.  ``with_file_name`` adds the path of
     the file each record came from.
@@ -54,6 +57,7 @@ def read_csv(
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
     )
