@@ -13,7 +13,7 @@ def test_csv_header_in_another_order_fails_the_read(spark, tmp_path):
     (tmp_path / "b.csv").write_text("title,movie_id\nB,2\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_csv(spark, str(tmp_path)).collect()
-    (tmp_path / "b.csv").write_text("﻿movie_id,title\n2,B\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("\ufeffmovie_id,title\n2,B\n", encoding="utf-8")
     assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path)).collect()) == [("1", "A"), ("2", "B")]
 
 
