@@ -12,7 +12,6 @@ from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from reelsift.functions.tags import nonempty_tags
