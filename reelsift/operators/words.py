@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,29 +48,43 @@ def approx_distinct_words(df: DataFrame, text_col: str, rsd: float = 0.01) -> Da
 def _misra_gries(counters: int):
     """Per-partition Misra-Gries summary with ``counters`` counters.
 
-    The partition's words are counted exactly with pandas, then every count is
-    lowered by the (counters + 1)-th largest count and non-positive ones are
-    dropped, which is the summary Misra-Gries would keep.  Each kept estimate
-    is below the true count by at most n / (counters + 1), n being the
-    partition's number of words.  A last row with a NULL word carries n.
+    The partition's words are counted exactly with Arrow's C++ kernels (no
+    Python object per word), then every count is lowered by the
+    (counters + 1)-th largest count and non-positive ones are dropped, which
+    is the summary Misra-Gries would keep.  Each kept estimate is below the
+    true count by at most n / (counters + 1), n being the partition's number
+    of words.  A last row with a NULL word carries n.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compact(tables: list) -> "pa.Table":
+        merged = pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")])
+        return merged.select(["word", "n_sum"]).rename_columns(["word", "n"])
+
+    def summarise(batches: Iterator["pa.RecordBatch"]) -> Iterator["pa.RecordBatch"]:
         total = 0
-        counts: pd.Series | None = None
+        pending: list = []
         for batch in batches:
-            vc = batch["word"].value_counts()
-            total += int(len(batch))
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
+            words = batch.column(0)
+            total += len(words) - words.null_count
+            counted = pc.value_counts(words)
+            pending.append(pa.table({"word": counted.field("values"), "n": counted.field("counts")}))
+            if len(pending) >= 64:
+                pending = [compact(pending)]
+        if total == 0:
             return
-        counts = counts.astype("int64")
-        if len(counts) > counters:
-            cut = int(counts.nlargest(counters + 1).iloc[-1])
-            counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64")})
-        out = pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-        yield out
+        counts = compact(pending)
+        if counts.num_rows > counters:
+            ranked = pc.sort_indices(counts, sort_keys=[("n", "descending")])
+            cut = counts["n"].take(ranked.slice(counters, 1))[0]
+            counts = counts.filter(pc.greater(counts["n"], cut))
+            counts = pa.table({"word": counts["word"], "n": pc.subtract(counts["n"], cut)})
+        summary = pa.concat_tables(
+            [
+                counts.cast(pa.schema([("word", pa.string()), ("n", pa.int64())])),
+                pa.table({"word": pa.array([None], pa.string()), "n": pa.array([total], pa.int64())}),
+            ]
+        )
+        yield from summary.to_batches()
 
     return summarise
 
@@ -84,7 +99,7 @@ def heavy_hitters(words: DataFrame, support: float = 0.005, error: float = 0.001
     filter as a scalar subquery.
     """
     counters = int(math.ceil(2.0 / error))
-    summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, n long")
+    summaries = words.select("word").mapInArrow(_misra_gries(counters), "word string, n long")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
     total = merged.where(F.col("word").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     threshold = (support - error / 2.0) * total.scalar()
