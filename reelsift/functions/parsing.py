@@ -36,19 +36,40 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Up to nine plain digits always fit an int, so they can be cast directly.
+SHORT_DIGITS = "^[0-9]{1,9}$"
+
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
 def lenient_int(c: str | Column) -> Column:
-    """Parse text as a 32-bit integer, cutting any fraction; NULL if it does not parse."""
+    """Parse text as a 32-bit integer, cutting any fraction; NULL if it does not parse.
+
+    Most values are short plain digits ('1994') and are cast directly.  Others
+    are matched against the pattern; their digits, without leading zeros, are
+    cast to a long only when there are at most ten of them, and the result is
+    range-checked, so no cast can overflow (a failing cast is far slower than
+    a check).
+    """
     c = _col(c)
-    # One match test and one rewrite to sign + '0' + digits; the leading '0'
-    # keeps '' (as in '.5') and '-' (as in '-.5') parseable.
-    text = F.regexp_replace(c, INT_PATTERN, "$10$2")
-    return F.when(c.rlike(INT_PATTERN), text.try_cast("int"))
+    sign = F.regexp_extract(c, INT_PATTERN, 1)
+    digits = F.ltrim(F.regexp_extract(c, INT_PATTERN, 2), F.lit("0"))
+    wide = F.when(c.rlike(INT_PATTERN) & (F.length(digits) <= 10), F.concat(sign, F.lit("0"), digits).cast("long"))
+    general = F.when(wide.between(INT_MIN, INT_MAX), wide.cast("int"))
+    return F.when(c.rlike(SHORT_DIGITS), c.cast("int")).otherwise(general)
 
 
 def lenient_double(c: str | Column) -> Column:
-    """Parse text as a double; 'NaN' is NaN and anything unparsable is NULL."""
+    """Parse text as a double; 'NaN' is NaN and anything unparsable is NULL.
+
+    As for integers, a finite value that prints back as its own text skips the
+    regular expression.
+    """
     c = _col(c)
+    fast = c.try_cast("double")
+    canonical = fast.isNotNull() & (fast.cast("string") == c) & (F.abs(fast) != F.lit(float("inf")))
     number = F.regexp_replace(c, DOUBLE_PATTERN, "$1")
-    return F.when(c.rlike(DOUBLE_PATTERN), number.try_cast("double")).when(
+    slow = F.when(c.rlike(DOUBLE_PATTERN), number.try_cast("double")).when(
         c.rlike(NAN_PATTERN), F.lit(float("nan"))
     )
+    return F.when(canonical, fast).otherwise(slow)

@@ -26,6 +26,11 @@ INT_CASES = [
     (".", 0),
     ("2147483647", 2147483647),
     ("-2147483648", -2147483648),
+    ("-2147483649", None),
+    ("0000000000000000000001", 1),
+    ("99999999999999999999999", None),
+    ("-0", 0),
+    ("+0.9", 0),
     ("1e3", None),
     ("1_000", None),
     ("0x1F", None),
@@ -54,6 +59,10 @@ DOUBLE_CASES = [
     ("1e3", 1000.0),
     ("2.5E-1", 0.25),
     ("NaN", math.nan),
+    ("Infinity", None),
+    ("-Infinity", None),
+    ("1.0E10", 1.0e10),
+    ("8", 8.0),
     ("", None),
     ("暂无评分", None),
     ("abc", None),
