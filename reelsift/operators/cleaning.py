@@ -87,19 +87,20 @@ def fit_fill_values(
 def impute(df: DataFrame, fills: DataFrame, suffix: str = "_fill") -> DataFrame:
     """Fill NULL (and NaN) in every column that ``fills`` has a value for.
 
-    ``fills`` is the one-row result of :func:`fit_fill_values`; its values
-    enter the plan as scalar subqueries, computed once and used as constants,
-    so no join is needed.
+    ``fills`` is the one-row result of :func:`fit_fill_values`.  It enters the
+    plan as one scalar subquery returning all fill values together, computed
+    once and used as constants, so no join is needed.
     """
     targets = [c[: -len(suffix)] for c in fills.columns if c.endswith(suffix)]
+    values = fills.select(F.struct(*[c + suffix for c in targets]).alias("v")).scalar()
     types = dict(df.dtypes)
     out = {}
     for c in targets:
         col = F.col(c)
         if types[c] in ("double", "float"):
             col = F.nanvl(col, F.lit(None).cast("double"))
-        out[c] = F.coalesce(col, fills.select(c + suffix).scalar().cast(types[c]))
-    return df.withColumns(out)
+        out[c] = F.coalesce(col, F.col("_fills").getField(c + suffix).cast(types[c]))
+    return df.withColumn("_fills", values).withColumns(out).select(*df.columns)
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] | None = None) -> DataFrame:

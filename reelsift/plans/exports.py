@@ -14,7 +14,9 @@ task per file; an export made of many files is read in parallel.
 
 from __future__ import annotations
 
+import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -33,6 +35,7 @@ from reelsift.plans.catalogue import (
     valid_movies,
 )
 from reelsift.plans.cleaning import CleaningReport, write_cleaned
+from reelsift.scratch import new_folder
 from reelsift.sources.csvfiles import MOVIE_COLUMNS, malformed_records, read_csv
 
 
@@ -86,16 +89,23 @@ def analysis_job(
 
 def write_reports(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each named report as a Parquet table under ``folder`` and return
-    the written tables.  Reports are small, so each is written as one file."""
-    import os
+    the written tables.
 
+    The reports are independent Spark jobs over already stored rows, so they
+    are submitted together from driver threads and share the cluster instead
+    of queueing behind each other.  Each small report is written as one file.
+    """
     spark = next(iter(tables.values())).sparkSession
-    out = {}
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
         path = os.path.join(folder, name)
         df.coalesce(1).write.parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        paths = dict(pool.map(write, tables.items()))
+    return {name: spark.read.parquet(paths[name]) for name in tables}
 
 
 def write_analysis(result: AnalysisResult, folder: str) -> dict[str, DataFrame]:
@@ -145,11 +155,17 @@ def cleaning_job(
     spark: SparkSession, path: str, out_path: str, null_value: str | None = None, rel_err: float = 0.01
 ) -> CleaningReport:
     """Clean CSV exports into a table at ``out_path``.  Columns are bound by
-    header name and columns unknown to the catalogue pass through."""
+    header name and columns unknown to the catalogue pass through.  The typed
+    rows are stored once under the checkpoint folder first."""
     raw = read_csv(spark, path, multi_line=True, null_value=null_value)
     missing = [F.lit(None).cast("string").alias(c) for c in MOVIE_COLUMNS if c not in raw.columns]
     raw = raw.select("*", *missing) if missing else raw
-    return write_cleaned(spark, typed_movies(raw, keep_unknown=True), out_path, rel_err)
+    # The typed rows feed several passes (fill values, cleaning, profiles);
+    # storing them once in the checkpoint folder parses the CSV only once and
+    # lets each pass read just its columns.
+    stored = new_folder(spark, "typed-exports")
+    typed_movies(raw, keep_unknown=True).write.parquet(stored)
+    return write_cleaned(spark, spark.read.parquet(stored), out_path, rel_err)
 
 
 def quarantine_malformed(files: DataFrame, out_path: str | None = None) -> DataFrame:

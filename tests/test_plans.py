@@ -75,3 +75,9 @@ def test_fill_values_enter_as_scalar_subqueries(spark):
         text = plan(run(spark, tables_dir("sf0.001")))
         assert "Subquery" in text
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_fill_values_are_computed_once(spark):
+    for run in (cleaning.run_impute_count_medians, cleaning.run_clean_catalogue_table):
+        text = plan(run(spark, tables_dir("sf0.001")))
+        assert text.count("percentile_approx(rating_count") <= 2
