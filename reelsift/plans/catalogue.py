@@ -498,3 +498,26 @@ FROM valid WHERE trim(title) <> '' GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 def run_title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_collisions(valid_movies(_movies(spark, tables_dir), ["title", "year"]))
+
+
+def genre_trend_by_country(valid: DataFrame) -> DataFrame:
+    """Movies and mean score per (country, genre, decade), to follow how each
+    country's output shifts between genres over time.  Empty tags are left
+    out; a movie counts once for every country and genre pair it lists."""
+    pairs = explode_tag_pairs(valid, "countries", "genres", ("country", "genre"), keep=["year", "rating_score"])
+    pairs = pairs.where((F.col("country") != "") & (F.col("genre") != "")).withColumn("decade", bucket("year", 10))
+    stats = group_stats(pairs, ["country", "genre", "decade"], {"avg_rating": ("rating_score", 2)})
+    return stats.orderBy("country", "genre", "decade")
+
+
+GENRE_TREND_BY_COUNTRY_SQL = f"""WITH {valid_movies_sql(['year', 'rating_score', 'genres', 'countries'])},
+c AS (SELECT unnest(string_split(countries, '/')) AS country, genres, year, rating_score FROM valid),
+p AS (SELECT country, unnest(string_split(genres, '/')) AS genre, year, rating_score FROM c)
+SELECT country, genre, CAST(floor(year / 10) * 10 AS BIGINT) AS decade, CAST(count(*) AS BIGINT) AS movie_count,
+  {sql.round_half_up('avg(rating_score)', 2)} AS avg_rating
+FROM p WHERE country <> '' AND genre <> '' GROUP BY 1, 2, 3 ORDER BY country, genre, decade"""
+
+
+def run_genre_trend_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["year", "rating_score", "genres", "countries"]
+    return genre_trend_by_country(valid_movies(_movies(spark, tables_dir), cols))
