@@ -212,3 +212,30 @@ def test_upsert_is_idempotent_and_ignores_older_logs(spark, tmp_path):
     ]
     assert sorted(tuple(r) for r in upsert_catalogue(spark, table, newer).collect()) == first
     assert sorted(tuple(r) for r in upsert_catalogue(spark, table, older).collect()) == first
+
+
+def test_genre_medians_meet_rank_bound(spark):
+    from reelsift.plans import catalogue
+
+    valid = catalogue.valid_movies(
+        spark.read.parquet(f"{tables_dir('sf0.01')}/movies.parquet"), ["rating_count", "genres"]
+    )
+    values: dict[str, list[int]] = {}
+    occurrences: Counter = Counter()
+    for genres, count in valid.select("genres", "rating_count").collect():
+        for g in genres.split("/"):
+            if g:
+                occurrences[g] += 1
+                if count is not None:
+                    values.setdefault(g, []).append(count)
+    got = {r.genre: r for r in catalogue.genre_count_medians(valid).collect()}
+    assert set(got) == set(occurrences)
+    for g, r in got.items():
+        assert r.movie_count == occurrences[g]
+        xs = sorted(values.get(g, []))
+        if not xs:
+            assert r.median_rating_count is None
+            continue
+        target = math.ceil(len(xs) / 2)
+        ranks = [i + 1 for i, v in enumerate(xs) if v == r.median_rating_count]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(xs) + 1e-9, g
