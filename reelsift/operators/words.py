@@ -53,7 +53,7 @@ def _misra_gries(counters: int):
     (counters + 1)-th largest count and non-positive ones are dropped, which
     is the summary Misra-Gries would keep.  Each kept estimate is below the
     true count by at most n / (counters + 1), n being the partition's number
-    of words.  A last row with a NULL word carries n.
+    of words.
     """
 
     def compact(tables: list) -> "pa.Table":
@@ -78,13 +78,7 @@ def _misra_gries(counters: int):
             cut = counts["n"].take(ranked.slice(counters, 1))[0]
             counts = counts.filter(pc.greater(counts["n"], cut))
             counts = pa.table({"word": counts["word"], "n": pc.subtract(counts["n"], cut)})
-        summary = pa.concat_tables(
-            [
-                counts.cast(pa.schema([("word", pa.string()), ("n", pa.int64())])),
-                pa.table({"word": pa.array([None], pa.string()), "n": pa.array([total], pa.int64())}),
-            ]
-        )
-        yield from summary.to_batches()
+        yield from counts.cast(pa.schema([("word", pa.string()), ("n", pa.int64())])).to_batches()
 
     return summarise
 
@@ -95,14 +89,13 @@ def heavy_hitters(words: DataFrame, support: float = 0.005, error: float = 0.001
     Returns every word occurring at least ``support * N`` times, none below
     ``support / 2 * N``, each with a count at most ``error / 2 * N`` below the
     truth, where N is the number of words.  Each partition sends a bounded
-    Misra-Gries summary instead of all its distinct words; N enters the
-    filter as a scalar subquery.
+    Misra-Gries summary instead of all its distinct words; N is a plain count
+    of the words, entering the filter as a scalar subquery, so the summaries
+    are computed once.
     """
     counters = int(math.ceil(2.0 / error))
     summaries = words.select("word").mapInArrow(_misra_gries(counters), "word string, n long")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("word").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-    threshold = (support - error / 2.0) * total.scalar()
-    return merged.where(F.col("word").isNotNull() & (F.col("n") >= threshold)).select(
-        "word", F.col("n").alias("word_count")
-    )
+    total = words.agg(F.count(F.lit(1)).alias("total")).scalar()
+    threshold = (support - error / 2.0) * total
+    return merged.where(F.col("n") >= threshold).select("word", F.col("n").alias("word_count"))
