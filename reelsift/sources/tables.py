@@ -23,7 +23,8 @@ def spread(df: DataFrame) -> DataFrame:
     then do all the CPU-heavy work (splitting text, parsing) alone.  Below the
     cluster's default parallelism the rows are redistributed round-robin; a
     large table already has more partitions than cores and is left alone, so
-    this adds no shuffle at scale.
+    this adds no shuffle at scale.  Apply it to a scan (with projections or
+    filters), not after a shuffle: counting partitions plans the input.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
