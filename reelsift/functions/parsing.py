@@ -19,17 +19,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Blank characters trimmed around a number: ASCII control characters, space, DEL.
+# Patterns end in \z, the very end of the text: Java's $ would also match
+# before a final line terminator such as U+2028.
 _BLANK = r"[\x00-\x20\x7f]*"
 
 # Sign, integer digits, an ignored fraction; the look-ahead demands a digit or
 # a dot right after the sign, so '-' and '' do not parse.
-INT_PATTERN = _BLANK + r"([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?" + _BLANK + "$"
-INT_PATTERN = "^" + INT_PATTERN
+INT_PATTERN = "^" + _BLANK + r"([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?" + _BLANK + r"\z"
 
 # A decimal number with optional fraction and exponent.
-DOUBLE_PATTERN = "^" + _BLANK + r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _BLANK + "$"
+DOUBLE_PATTERN = "^" + _BLANK + r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _BLANK + r"\z"
 
-NAN_PATTERN = "^" + _BLANK + "NaN" + _BLANK + "$"
+NAN_PATTERN = "^" + _BLANK + "NaN" + _BLANK + r"\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -37,7 +38,7 @@ def _col(c: str | Column) -> Column:
 
 
 # Up to nine plain digits always fit an int, so they can be cast directly.
-SHORT_DIGITS = "^[0-9]{1,9}$"
+SHORT_DIGITS = r"^[0-9]{1,9}\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 

@@ -30,5 +30,6 @@ def spread(df: DataFrame) -> DataFrame:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input as it is.
         return df
     return df.repartition(cores) if partitions < cores else df

@@ -110,3 +110,52 @@ def test_round_half_up_on_exact_halves(spark):
     got = [r.v for r in df.select(round_half_up(F.col("x"), 2).alias("v")).collect()]
     assert got[:3] == [8.03, 1.01, 2.5]
     assert math.isnan(got[3]) and got[4] is None
+
+
+# Made-up dirty number text: digits, signs, dots, exponents, blanks, line
+# terminators Java's $ would treat specially, letters and CJK characters.
+ALPHABET = "0123456789+-.eE x\t\n\r\x7f\u0085 　年NaIf"
+
+
+def _python_int(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"[\x00-\x20\x7f]*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?[\x00-\x20\x7f]*", text)
+    if not m:
+        return None
+    v = int(m.group(1) + "0" + m.group(2))
+    return v if -(2**31) <= v < 2**31 else None
+
+
+def _python_double(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"[\x00-\x20\x7f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20\x7f]*", text)
+    if m:
+        return float(m.group(1))
+    if re.fullmatch(r"[\x00-\x20\x7f]*NaN[\x00-\x20\x7f]*", text):
+        return math.nan
+    return None
+
+
+def test_lenient_parsing_matches_the_rule_on_random_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=14)), min_size=200, max_size=200)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        values = values + ["123 ", "7\u0085", " 12\n", "2147483648", "00000000000000000000042", "-.5e3"]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+        rows = df.select("i", lenient_int("t").alias("n"), lenient_double("t").alias("d")).collect()
+        for r in rows:
+            assert r.n == _python_int(values[r.i]), repr(values[r.i])
+            assert _same(r.d, _python_double(values[r.i])), repr(values[r.i])
+
+    check()
