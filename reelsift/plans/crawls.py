@@ -88,7 +88,7 @@ def merge_latest_figures(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
     from the catalogue are not added.
     """
     fresh = latest.select(
-        F.col("movie_id").cast("int").alias("movie_id"),
+        F.col("movie_id").try_cast("int").alias("movie_id"),
         F.col("crawled_at").alias("_at"),
         F.col("rating_score").alias("_score"),
         F.col("rating_count").alias("_count"),
@@ -149,7 +149,7 @@ def rating_drift(valid: DataFrame, latest: DataFrame) -> DataFrame:
     in score and rating count, to spot stale catalogue rows.  Both sides have
     one row per movie, so the join has no skewed key."""
     fresh = latest.select(
-        F.col("movie_id").cast("int").alias("movie_id"),
+        F.col("movie_id").try_cast("int").alias("movie_id"),
         F.col("crawled_at"),
         F.col("rating_score").alias("crawled_score"),
         F.col("rating_count").alias("crawled_rating_count"),
