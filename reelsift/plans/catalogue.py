@@ -132,6 +132,7 @@ FROM tags GROUP BY genre ORDER BY movie_count DESC, genre LIMIT 10"""
 
 
 def run_genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten largest genres of the valid catalogue, with count, mean score and mean rating count."""
     return genre_stats(valid_movies(_movies(spark, tables_dir), ["genres", "rating_score", "rating_count"]))
 
 
@@ -151,6 +152,7 @@ WHERE rating_count IS NOT NULL ORDER BY rating_count DESC, movie_id LIMIT 10"""
 
 
 def run_most_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten valid titles with the most ratings."""
     return most_rated(valid_movies(_movies(spark, tables_dir), MOST_RATED_COLUMNS))
 
 
@@ -169,6 +171,7 @@ FROM valid GROUP BY 1 ORDER BY decade"""
 
 
 def run_decade_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies, mean score and mean rating count per decade, oldest first."""
     return decade_trend(valid_movies(_movies(spark, tables_dir), ["year", "rating_score", "rating_count"]))
 
 
@@ -204,6 +207,7 @@ COUNTRY_TOP3_SQL = _top_n_sql(
 
 
 def run_country_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three best-scored valid titles for every country tag."""
     cols = ["title", "year", "rating_score", "rating_count", "countries"]
     return country_top3(valid_movies(_movies(spark, tables_dir), cols))
 
@@ -228,6 +232,7 @@ SELECT * FROM g ORDER BY movie_count DESC, avg_rating DESC, country, genre LIMIT
 
 
 def run_country_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty largest country x genre combinations with at least 20 movies."""
     return country_genre(valid_movies(_movies(spark, tables_dir), ["rating_score", "genres", "countries"]))
 
 
@@ -269,6 +274,7 @@ SELECT {', '.join(PREVIEW_COLUMNS)} FROM valid ORDER BY movie_id LIMIT 5"""
 
 
 def run_catalogue_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five valid catalogue rows to show."""
     return catalogue_preview(valid_movies(_movies(spark, tables_dir), PREVIEW_COLUMNS))
 
 
@@ -301,6 +307,7 @@ FROM tags WHERE country <> '' GROUP BY country"""
 
 
 def run_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies, mean score and mean rating count for every country tag."""
     return country_stats(valid_movies(_movies(spark, tables_dir), ["rating_score", "rating_count", "countries"]))
 
 
@@ -319,6 +326,7 @@ FROM tags WHERE genre <> '' GROUP BY 1, 2 ORDER BY genre, decade"""
 
 
 def run_genre_decade_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies and mean score for every genre in every decade."""
     return genre_decade_trend(valid_movies(_movies(spark, tables_dir), ["year", "rating_score", "genres"]))
 
 
@@ -339,6 +347,7 @@ GENRE_TOP3_SQL = _top_n_sql(
 
 
 def run_genre_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three best-scored valid titles for every genre tag."""
     return genre_top3(valid_movies(_movies(spark, tables_dir), ["title", "rating_score", "rating_count", "genres"]))
 
 
@@ -357,6 +366,7 @@ SELECT decade, rank, movie_id, title, year, rating_score, rating_count FROM numb
 
 
 def run_decade_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three best-scored valid titles for every decade."""
     return decade_top3(valid_movies(_movies(spark, tables_dir), ["title", "year", "rating_score", "rating_count"]))
 
 
@@ -382,6 +392,7 @@ FROM pairs GROUP BY genre_a, genre_b HAVING count(*) >= 20"""
 
 
 def run_genre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres listed together on valid movies, pairs with at least 20 movies."""
     return genre_pairs(valid_movies(_movies(spark, tables_dir), ["rating_score", "genres"]))
 
 
@@ -399,6 +410,7 @@ SELECT country_a, country_b, CAST(count(*) AS BIGINT) AS movie_count FROM pairs
 
 
 def run_country_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Co-production counts of country pairs on valid movies."""
     return country_pairs(valid_movies(_movies(spark, tables_dir), ["countries"]))
 
 
@@ -414,6 +426,7 @@ FROM valid WHERE directors IS NOT NULL GROUP BY directors"""
 
 
 def run_director_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies and mean score per director credit string."""
     return director_stats(valid_movies(_movies(spark, tables_dir), ["rating_score", "directors"]))
 
 
@@ -430,6 +443,7 @@ FROM valid GROUP BY 1 ORDER BY band"""
 
 
 def run_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid movies and mean rating count per half-point score band."""
     return score_histogram(valid_movies(_movies(spark, tables_dir), ["rating_score", "rating_count"]))
 
 
@@ -462,6 +476,7 @@ FROM pc JOIN ct USING (country)"""
 
 
 def run_genre_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre's share of every country's valid movies."""
     return genre_share_by_country(valid_movies(_movies(spark, tables_dir), ["genres", "countries"]))
 
 
@@ -479,6 +494,7 @@ def genre_count_medians(valid: DataFrame, rel_err: float = 0.01) -> DataFrame:
 
 
 def run_genre_count_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median rating count for every genre."""
     return genre_count_medians(valid_movies(_movies(spark, tables_dir), ["rating_count", "genres"]))
 
 
@@ -497,6 +513,7 @@ FROM valid WHERE trim(title) <> '' GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 
 def run_title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(title, year) pairs shared by several valid movie ids."""
     return title_collisions(valid_movies(_movies(spark, tables_dir), ["title", "year"]))
 
 
@@ -519,5 +536,6 @@ FROM p WHERE country <> '' AND genre <> '' GROUP BY 1, 2, 3 ORDER BY country, ge
 
 
 def run_genre_trend_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies and mean score per (country, genre, decade)."""
     cols = ["year", "rating_score", "genres", "countries"]
     return genre_trend_by_country(valid_movies(_movies(spark, tables_dir), cols))

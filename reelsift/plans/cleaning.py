@@ -76,6 +76,7 @@ class CleaningReport:
 
 
 def clean_with_report(typed: DataFrame, rel_err: float = 0.01) -> CleaningReport:
+    """The cleaned rows together with the cleaning job's audit, profiles and fill values, all lazy."""
     cleaned = clean_movies(typed, rel_err)
     return CleaningReport(
         cleaned=cleaned,
@@ -128,6 +129,7 @@ DEDUPE_MOVIES_SQL = f"""WITH typed AS ({sql.typed_movies()})
 
 
 def run_drop_missing_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalogue rows that have an id and a title, repeats kept."""
     return drop_missing(_typed(spark, tables_dir), ["movie_id", "title"])
 
 
@@ -135,6 +137,7 @@ DROP_MISSING_CORE_SQL = f"""SELECT * FROM ({sql.typed_movies()}) WHERE movie_id
 
 
 def run_fill_text_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalogue with missing text fields set to their placeholders."""
     return fill_constants(_typed(spark, tables_dir), TEXT_DEFAULTS)
 
 
@@ -146,6 +149,7 @@ FROM ({sql.typed_movies()})"""
 
 
 def run_impute_rating_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalogue with missing scores set to the mean score."""
     typed = _typed(spark, tables_dir)
     return impute(typed, fit_fill_values(typed, means=MEAN_FILLED))
 
@@ -159,15 +163,18 @@ FROM typed, m"""
 
 
 def run_impute_count_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalogue with missing counts set to their approximate medians."""
     typed = _typed(spark, tables_dir)
     return impute(typed, fit_fill_values(typed, medians=MEDIAN_FILLED))
 
 
 def run_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill values of the cleaning job, fitted on every typed row."""
     return fill_values(_typed(spark, tables_dir))
 
 
 def run_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after cleaning and how many were removed."""
     typed = _typed(spark, tables_dir)
     return cleaning_audit(typed, clean_movies(typed))
 
@@ -180,6 +187,7 @@ FROM typed"""
 
 
 def run_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type and percentage of missing values per column of the typed catalogue."""
     return missing_profile(_typed(spark, tables_dir))
 
 
@@ -197,6 +205,7 @@ MISSING_PROFILE_SQL = _missing_sql()
 
 
 def run_numeric_summary_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, min and max of the numeric columns before cleaning."""
     return numeric_summary(_typed(spark, tables_dir), NUMERIC_COLUMNS)
 
 
@@ -215,14 +224,17 @@ NUMERIC_SUMMARY_RAW_SQL = _summary_sql()
 
 
 def run_numeric_summary_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same numeric summary after cleaning."""
     return numeric_summary(clean_movies(_typed(spark, tables_dir)), NUMERIC_COLUMNS)
 
 
 def run_genre_stats_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre statistics over the cleaned, imputed catalogue."""
     return genre_stats(clean_movies(_typed(spark, tables_dir)))
 
 
 def run_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of rating and collect counts."""
     typed = _typed(spark, tables_dir)
     return quantiles(typed, ["rating_count", "collect_count"], [0.25, 0.5, 0.75, 0.9, 0.99])
 
@@ -269,6 +281,7 @@ REJECTED_MOVIES_SQL = _rejected_sql()
 
 
 def run_unparsable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric column, present raw values that fail to parse."""
     raw = read_table(spark, tables_dir, "movies")
     typed = {
         c: (lenient_int(c) if MOVIE_TYPES[c] == "int" else lenient_double(c))
@@ -302,6 +315,7 @@ def duplicate_movie_ids(raw: DataFrame) -> DataFrame:
 
 
 def run_duplicate_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie ids found on more than one raw row."""
     return duplicate_movie_ids(read_table(spark, tables_dir, "movies"))
 
 
@@ -313,6 +327,7 @@ FROM g JOIN d USING (id)"""
 
 
 def run_tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw genre and country tag with its number of occurrences."""
     raw = read_table(spark, tables_dir, "movies")
     return tag_vocabulary(raw, {"genre": "genres", "country": "countries"})
 

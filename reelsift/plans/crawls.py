@@ -28,6 +28,7 @@ CRAWL_DEDUPE_SQL = "SELECT DISTINCT * FROM movie_crawls"
 
 
 def run_latest_crawl_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest successful fetch of every crawled movie, figures parsed."""
     return latest_fetch(_crawls(spark, tables_dir))
 
 
@@ -41,6 +42,7 @@ LATEST_CRAWL_STATE_SQL = f"WITH {LATEST_FETCH_CTE}\nSELECT * FROM latest"
 
 
 def run_crawl_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches per UTC day and response status."""
     return status_daily(_crawls(spark, tables_dir))
 
 
@@ -50,6 +52,7 @@ FROM movie_crawls GROUP BY 1, 2"""
 
 
 def run_rating_count_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's rating count at the end of every crawled day and its change."""
     return rating_count_daily(_crawls(spark, tables_dir))
 
 
@@ -64,6 +67,7 @@ FROM d"""
 
 
 def run_crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful fetches per movie and the longest gap between them."""
     return fetch_gaps(_crawls(spark, tables_dir))
 
 
@@ -174,6 +178,7 @@ def rating_drift(valid: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def run_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid catalogue movies next to their latest crawled figures."""
     valid = valid_movies(read_table(spark, tables_dir, "movies"), ["title", "rating_score", "rating_count"])
     return rating_drift(valid, latest_fetch(_crawls(spark, tables_dir)))
 

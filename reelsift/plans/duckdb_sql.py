@@ -8,6 +8,7 @@ BLANK = r"[\x00-\x20\x7f]*"
 
 
 def lenient_int(c: str) -> str:
+    """DuckDB expression typing text ``c`` as a lenient integer."""
     ok = f"regexp_matches({c}, '^{BLANK}[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*){BLANK}$')"
     sign = f"regexp_extract({c}, '^{BLANK}([+-]?)', 1)"
     digits = f"regexp_extract({c}, '^{BLANK}[+-]?([0-9]*)', 1)"
@@ -15,6 +16,7 @@ def lenient_int(c: str) -> str:
 
 
 def lenient_double(c: str) -> str:
+    """DuckDB expression typing text ``c`` as a lenient double."""
     number = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
     ok = f"regexp_matches({c}, '^{BLANK}{number}{BLANK}$')"
     text = f"regexp_extract({c}, '^{BLANK}([^\\x00-\\x20\\x7f]+)', 1)"
@@ -23,6 +25,7 @@ def lenient_double(c: str) -> str:
 
 
 def round_half_up(x: str, places: int) -> str:
+    """DuckDB expression rounding ``x`` half up on its decimal value."""
     return f"CAST(ROUND(CAST({x} AS DECIMAL(28,9)), {places}) AS DOUBLE)"
 
 

@@ -84,10 +84,12 @@ ORDER BY word_count DESC, word LIMIT 20"""
 
 
 def run_approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact word occurrences and estimated distinct words of all text lines."""
     return approx_distinct_words(_text(spark, tables_dir, "text_lines", "text"), "text")
 
 
 def run_approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words of all text lines with approximate counts."""
     words = tokenize(_text(spark, tables_dir, "text_lines", "text"), "text")
     return heavy_hitters(words, support=0.005, error=0.001)
 
@@ -110,4 +112,5 @@ QUALIFY row_number() OVER (PARTITION BY genre ORDER BY word_count DESC, word) <=
 
 
 def run_genre_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five most frequent synopsis words of every genre."""
     return genre_top_words(valid_movies(read_table(spark, tables_dir, "movies"), ["genres", "summary"]))

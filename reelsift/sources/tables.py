@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 

@@ -62,6 +62,7 @@ def hourly_totals(per_movie: DataFrame) -> DataFrame:
 
 
 def run_stream_crawl_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the crawl log into hourly fetch counts and return them."""
     root = new_folder(spark, "stream-crawl-hourly")
     table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     hourly_fetches_query(table_stream(spark, tables_dir, "movie_crawls"), table, checkpoint)

@@ -22,6 +22,7 @@ def word_count_query(lines: DataFrame, table_path: str, checkpoint: str, text_co
 
 
 def run_stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the text lines into running word counts and return them."""
     root = new_folder(spark, "stream-word-count")
     table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     word_count_query(table_stream(spark, tables_dir, "text_lines"), table, checkpoint)
