@@ -307,8 +307,14 @@ UNPARSABLE_VALUES_SQL = _unparsable_sql()
 
 def duplicate_movie_ids(raw: DataFrame) -> DataFrame:
     """Typed ids on more than one raw row, with how many rows and how many
-    distinct raw rows (NULL equal to NULL) they have."""
-    row = F.struct(*[F.col(c) for c in MOVIE_COLUMNS])
+    distinct raw rows (NULL equal to NULL) they have.
+
+    Rows are compared by a SHA-256 digest of their JSON form, which spells
+    NULL apart from the text 'null', so only the id and a 32-byte digest cross
+    the shuffle instead of whole rows with their synopses.
+    """
+    as_json = F.to_json(F.struct(*[F.col(c) for c in MOVIE_COLUMNS]), {"ignoreNullFields": "false"})
+    row = F.unhex(F.sha2(as_json, 256))
     ids = raw.select(lenient_int("movie_id").alias("id"), row.alias("row")).where(F.col("id").isNotNull())
     counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("row").alias("distinct_rows"))
     return counts.where(F.col("row_count") >= 2).select(F.col("id").alias("movie_id"), "row_count", "distinct_rows")

@@ -87,3 +87,11 @@ def test_score_bands(spark):
     ]
     got = [(r.band, r.movie_count) for r in C.score_histogram(C.valid_movies(raw(spark, rows))).collect()]
     assert got == [(7.0, 1), (7.5, 1)]
+
+
+def test_duplicate_ids_tell_null_from_the_text_null(spark):
+    # Made-up rows: NULL against the text 'null', and an id spelled two ways.
+    empty = (None,) * 9
+    rows = [("1", None) + empty, ("1", "null") + empty, ("1", None) + empty, ("1.0", None) + empty]
+    got = [tuple(r) for r in K.duplicate_movie_ids(raw(spark, rows)).collect()]
+    assert got == [(1, 4, 3)]
