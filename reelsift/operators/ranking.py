@@ -34,3 +34,9 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """A handful of rows to show a person: the first ``n`` in ``order_by``
+    order, so that repeated runs agree, or any ``n`` rows without an order."""
+    return top_k(df, order_by, n) if order_by else df.limit(n)

@@ -22,7 +22,7 @@ from reelsift.functions.rounding import round_half_up
 from reelsift.functions.tags import nonempty_tags
 from reelsift.operators.cleaning import cast_lenient, dedupe, drop_missing, quantile_accuracy
 from reelsift.operators.grouping import bucket, group_stats
-from reelsift.operators.ranking import top_k, top_n_per_group
+from reelsift.operators.ranking import preview, top_k, top_n_per_group
 from reelsift.operators.tags import explode_tag_pairs, explode_tags, tag_pairs
 from reelsift.plans import duckdb_sql as sql
 from reelsift.sources.csvfiles import MOVIE_COLUMNS
@@ -266,7 +266,7 @@ PREVIEW_COLUMNS = ["movie_id", "title", "year", "rating_score", "rating_count",
 
 def catalogue_preview(valid: DataFrame, n: int = 5) -> DataFrame:
     """``n`` valid rows to show, the lowest movie ids so repeated runs agree."""
-    return top_k(valid.select(*PREVIEW_COLUMNS), [F.col("movie_id")], n)
+    return preview(valid.select(*PREVIEW_COLUMNS), n, [F.col("movie_id")])
 
 
 CATALOGUE_PREVIEW_SQL = f"""WITH {valid_movies_sql(PREVIEW_COLUMNS)}

@@ -95,3 +95,13 @@ def test_duplicate_ids_tell_null_from_the_text_null(spark):
     rows = [("1", None) + empty, ("1", "null") + empty, ("1", None) + empty, ("1.0", None) + empty]
     got = [tuple(r) for r in K.duplicate_movie_ids(raw(spark, rows)).collect()]
     assert got == [(1, 4, 3)]
+
+
+def test_preview_orders_when_asked(spark):
+    from pyspark.sql import functions as F
+
+    from reelsift.operators.ranking import preview
+
+    df = spark.range(100).withColumn("k", 99 - F.col("id"))
+    assert [r.k for r in preview(df, 3, [F.col("k")]).collect()] == [0, 1, 2]
+    assert preview(df, 3).count() == 3
