@@ -539,3 +539,35 @@ def run_genre_trend_by_country(spark: SparkSession, tables_dir: str) -> DataFram
     """Movies and mean score per (country, genre, decade)."""
     cols = ["year", "rating_score", "genres", "countries"]
     return genre_trend_by_country(valid_movies(_movies(spark, tables_dir), cols))
+
+
+def director_top_titles(valid: DataFrame, n: int = 3, min_movies: int = 3) -> DataFrame:
+    """The ``n`` best-scored titles of every director credit with at least
+    ``min_movies`` valid movies; the credit string is never split.
+
+    Ranking comes first, with its partial group limit, so at most ``n`` rows
+    per credit remain; credit sizes are a partial aggregate with one row per
+    credit.  The semi join between the two therefore has no skewed key, even
+    when one credit holds a third of all rows.
+    """
+    credited = valid.where(F.col("directors").isNotNull())
+    ranked = top_n_per_group(credited, ["directors"], _score_order(), n)
+    sizes = credited.groupBy("directors").agg(F.count(F.lit(1)).alias("_movies"))
+    big = sizes.where(F.col("_movies") >= min_movies).select("directors")
+    kept = ranked.join(big, "directors", "left_semi")
+    return kept.select("directors", "rank", "movie_id", "title", "rating_score", "rating_count")
+
+
+DIRECTOR_TOP_TITLES_SQL = f"""WITH {valid_movies_sql(['title', 'rating_score', 'rating_count', 'directors'])},
+credited AS (SELECT * FROM valid WHERE directors IS NOT NULL),
+big AS (SELECT directors FROM credited GROUP BY directors HAVING count(*) >= 3),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY directors
+  ORDER BY rating_score DESC NULLS LAST, rating_count DESC NULLS LAST, movie_id) AS INTEGER) AS rank
+  FROM credited WHERE directors IN (SELECT directors FROM big))
+SELECT directors, rank, movie_id, title, rating_score, rating_count FROM ranked WHERE rank <= 3"""
+
+
+def run_director_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three best-scored titles of every director credit with at least three valid movies."""
+    cols = ["title", "rating_score", "rating_count", "directors"]
+    return director_top_titles(valid_movies(_movies(spark, tables_dir), cols))
