@@ -11,6 +11,7 @@ from reelsift.plans import catalogue as C
 from reelsift.plans import cleaning as K
 from reelsift.sources.csvfiles import MOVIE_COLUMNS
 
+# Every catalogue row in this file is made up for the tests, dirt included.
 RAW_SCHEMA = ", ".join(f"{c} string" for c in MOVIE_COLUMNS)
 
 

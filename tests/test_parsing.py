@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.parsing import lenient_double, lenient_int
 from reelsift.plans import duckdb_sql
 
+# Made-up dirty number text and the value each must type to.
 INT_CASES = [
     ("1994", 1994),
     (" 12 ", 12),

@@ -109,6 +109,7 @@ def test_fill_values_on_empty_and_nan_columns(spark):
 
 
 def test_dedupe_keeps_one_whole_row_per_key(spark):
+    # Made-up rows with repeated and NULL keys.
     df = spark.createDataFrame(
         [(1, "b", 2.0), (1, "a", None), (1, "a", 1.0), (None, "x", 1.0), (None, "y", 0.0), (2, None, 5.0)],
         "k int, t string, v double",
@@ -120,6 +121,7 @@ def test_dedupe_keeps_one_whole_row_per_key(spark):
 
 
 def test_tag_pairs_match_combinations(spark):
+    # Made-up tag lists, with repeats, empty pieces and NULL.
     values = ["a/b/c", "c/a", "a/a/b", "", "a", "b//c/", None, "x/y/x/z"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, tags string")
     got = Counter((r.a, r.b) for r in tag_pairs(df, "tags", ("a", "b")).collect())
