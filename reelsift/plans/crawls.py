@@ -3,6 +3,7 @@ and hourly counts, fetch gaps, and merging fresh figures into the catalogue."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,24 +118,51 @@ def merge_latest_figures(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select(*catalogue.columns)
 
 
+VERSION = "version"
+
+
+def newest_version(spark: SparkSession, table_path: str) -> int | None:
+    """Number of the newest version stored in a versioned table folder, read
+    from the folder names alone, or None when the folder holds none."""
+    try:
+        versions = spark.read.parquet(table_path).select(VERSION)
+    except AnalysisException:
+        # No folder yet, or a folder without any version.
+        return None
+    return versions.agg(F.max(VERSION)).first()[0]
+
+
+def read_catalogue(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current catalogue stored as versions under ``table_path``."""
+    return spark.read.parquet(f"{table_path}/{VERSION}={newest_version(spark, table_path)}")
+
+
+def store_catalogue(df: DataFrame, table_path: str) -> DataFrame:
+    """Store ``df`` as the next version under ``table_path`` and return it."""
+    spark = df.sparkSession
+    newest = newest_version(spark, table_path)
+    path = f"{table_path}/{VERSION}={0 if newest is None else newest + 1}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_catalogue(spark: SparkSession, table_path: str, crawls: DataFrame) -> DataFrame:
-    """Update the stored catalogue at ``table_path`` in place by movie id with
-    the latest figures of ``crawls``, and return the stored table.
+    """Update the stored catalogue by movie id with the latest figures of
+    ``crawls`` and return the updated table.
 
-    The merged rows are first checkpointed to the shared checkpoint folder, so
-    the overwrite does not read the files it replaces.  Merging the same
-    crawls again leaves the table unchanged.
+    The table is a folder of numbered versions: the merge reads the newest
+    and writes the next, so no file is replaced or removed, readers of the
+    previous version are never disturbed, and a failed merge leaves the
+    table as it was.  Merging the same crawls again stores identical rows.
     """
-    current = spark.read.parquet(table_path)
-    merged = merge_latest_figures(current, latest_fetch(crawls)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    current = read_catalogue(spark, table_path)
+    return store_catalogue(merge_latest_figures(current, latest_fetch(crawls)), table_path)
 
 
 def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the valid catalogue as a table, then merge the crawl log into it."""
     table = new_folder(spark, "catalogue")
-    valid_movies(read_table(spark, tables_dir, "movies")).write.parquet(table)
+    store_catalogue(valid_movies(read_table(spark, tables_dir, "movies")), table)
     return upsert_catalogue(spark, table, _crawls(spark, tables_dir))
 
 

@@ -191,13 +191,16 @@ def test_latest_fetch_ignores_late_and_repeated_records(spark):
 
 def test_upsert_is_idempotent_and_ignores_older_logs(spark, tmp_path):
     # Made-up catalogue and crawl logs: the second log is older than the first.
-    from reelsift.plans.crawls import upsert_catalogue
+    from reelsift.plans.crawls import newest_version, store_catalogue, upsert_catalogue
 
     table = str(tmp_path / "catalogue")
-    spark.createDataFrame(
-        [(1, "A", 7.0, 10, 1), (2, "B", 6.0, 20, 2)],
-        "movie_id int, title string, rating_score double, rating_count int, collect_count int",
-    ).write.parquet(table)
+    store_catalogue(
+        spark.createDataFrame(
+            [(1, "A", 7.0, 10, 1), (2, "B", 6.0, 20, 2)],
+            "movie_id int, title string, rating_score double, rating_count int, collect_count int",
+        ),
+        table,
+    )
     schema = (
         "crawl_id long, movie_id long, crawled_at timestamp, http_status int, title string, "
         "rating_score string, rating_count string, collect_count string"
@@ -214,6 +217,7 @@ def test_upsert_is_idempotent_and_ignores_older_logs(spark, tmp_path):
     ]
     assert sorted(tuple(r) for r in upsert_catalogue(spark, table, newer).collect()) == first
     assert sorted(tuple(r) for r in upsert_catalogue(spark, table, older).collect()) == first
+    assert newest_version(spark, table) == 3
 
 
 def test_genre_medians_meet_rank_bound(spark):
