@@ -3,6 +3,8 @@ and hourly counts, fetch gaps, and merging fresh figures into the catalogue."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,14 +124,16 @@ VERSION = "version"
 
 
 def newest_version(spark: SparkSession, table_path: str) -> int | None:
-    """Number of the newest version stored in a versioned table folder, read
-    from the folder names alone, or None when the folder holds none."""
+    """Number of the newest version stored in a versioned table folder, or
+    None when it holds none.  Read from the file listing Spark makes anyway,
+    so no job runs."""
     try:
-        versions = spark.read.parquet(table_path).select(VERSION)
+        files = spark.read.parquet(table_path).inputFiles()
     except AnalysisException:
         # No folder yet, or a folder without any version.
         return None
-    return versions.agg(F.max(VERSION)).first()[0]
+    numbers = [int(m.group(1)) for f in files for m in [re.search(rf"/{VERSION}=(\d+)/", f)] if m]
+    return max(numbers) if numbers else None
 
 
 def read_catalogue(spark: SparkSession, table_path: str) -> DataFrame:
