@@ -77,12 +77,15 @@ def analysis_job(
 ) -> AnalysisResult:
     """Read the exports, validate once and build every report.
 
-    The valid rows are checkpointed to the shared checkpoint folder, so the
-    six reports read one stored table instead of re-reading and re-validating
-    the CSV, and a lost executor does not force revalidation.  They are also
-    registered as the temporary view ``view_name`` for ad-hoc SQL.
+    The valid rows are written once as a Parquet table in the shared
+    checkpoint folder, so the reports read that table (each only the columns
+    it needs) instead of re-reading and re-validating the CSV, and a lost
+    executor does not force revalidation.  They are also registered as the
+    temporary view ``view_name`` for ad-hoc SQL.
     """
-    valid = valid_movies(scan_exports(spark, path, null_value)).checkpoint(eager=True)
+    stored = new_folder(spark, "valid-movies")
+    valid_movies(scan_exports(spark, path, null_value)).write.parquet(stored)
+    valid = spark.read.parquet(stored)
     valid.createOrReplaceTempView(view_name)
     return analyse(valid)
 
