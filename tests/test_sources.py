@@ -26,3 +26,16 @@ def test_whole_files_and_field_counts(spark, tmp_path):
     assert files.first().content == content
     got = sorted((r.record_no, r.field_count) for r in malformed_records(files).collect())
     assert got == [(2, 2), (3, 4)]
+
+
+def test_spread_only_widens_narrow_scans(spark, tmp_path):
+    from reelsift.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = str(tmp_path / "narrow")
+    spark.range(1000).coalesce(1).write.parquet(narrow)
+    assert spread(spark.read.parquet(narrow)).rdd.getNumPartitions() == cores
+    wide = str(tmp_path / "wide")
+    spark.range(1000).repartition(cores * 2).write.parquet(wide)
+    scan = spark.read.parquet(wide)
+    assert spread(scan) is scan
