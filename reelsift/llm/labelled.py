@@ -36,7 +36,7 @@ def labelled_features(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    texts = documents.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "label", "text")
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "label", "text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

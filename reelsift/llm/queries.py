@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.llm import quality, toxicity, url_rules
+from reelsift.llm import bpe, packing, quality, repetition, toxicity, url_rules
 from reelsift.sources.tables import read_table
 
 
@@ -22,6 +24,26 @@ def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_scores(documents, model)
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents encoded to byte-pair tokens and decoded again."""
+    return bpe.encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def run_repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat themselves too much to keep."""
+    return repetition.repetition_rules(read_table(spark, folder, "documents"))
+
+
 def run_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the address rules let in."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"))
