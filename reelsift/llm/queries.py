@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.llm import bpe, packing, quality, repetition, toxicity, url_rules
+from reelsift.llm import bpe, neardup, packing, quality, repetition, toxicity, url_rules
 from reelsift.sources.tables import read_table
 
 
@@ -29,6 +29,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to."""
+    return neardup.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -30,12 +30,7 @@ BEGINNINGS = (5, 7)
 
 def term_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case words, and the beginnings of longer ones."""
-    lower = _LOWER[block.data]
-    # Accented capitals of Latin-1 differ from small letters in one bit of their second byte.
-    after = np.flatnonzero(block.data[:-1] == 0xC3) + 1
-    second = block.data[after]
-    lower[after] = np.where((second >= 0x80) & (second <= 0x9E) & (second != 0x97), second | 0x20, second)
-    block = Block(block.first, block.last, lower, block.offsets)
+    block = block.lower()
     owner, starts, ends = block.spans(BYTE_CLASS)
     words = block.hashes(starts, ends)
     owners, found = [owner], [words]
@@ -47,10 +42,6 @@ def term_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(found) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
-
 @dataclass
 class LabelModel:
     """What votes say: each voter's log-odds, its weight after its overlap with other voters, and the log-odds of text on which none fires."""

@@ -25,6 +25,9 @@ BYTE_CLASS[list(_SPACES)] = 0
 #: The same with punctuation counted as part of words.
 SPACE_CLASS = np.minimum(BYTE_CLASS, 1)
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -76,6 +79,15 @@ class Block:
     def texts(self) -> int:
         return self.last - self.first
 
+    def lower(self) -> Block:
+        """The same texts with ASCII and Latin-1 capitals as small letters."""
+        data = _LOWER[self.data]
+        # Accented capitals of Latin-1 differ from small letters in one bit of their second byte.
+        after = np.flatnonzero(self.data[:-1] == 0xC3) + 1
+        second = self.data[after]
+        data[after] = np.where((second >= 0x80) & (second <= 0x9E) & (second != 0x97), second | 0x20, second)
+        return Block(self.first, self.last, data, self.offsets)
+
     def spans(self, classes: np.ndarray = SPACE_CLASS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, start and end of every word: a longest run of bytes of one class but 0."""
         if not len(self.data):
