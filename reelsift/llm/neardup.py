@@ -4,7 +4,9 @@ Texts with the same words are merged first. Signatures of the rest are cut into
 bands; texts that agree on a band are candidates. In each such bucket only the
 text that shares most with others is compared with the members, so work grows
 with the bucket and not with its square. Compared pairs are verified on the full
-multisets, and groups are the connected components of the verified links.
+multisets, and groups are the connected components of the verified links. While
+buckets hold members of several groups, these are compared with a centre of
+another group, until that finds no more links.
 """
 
 from __future__ import annotations
@@ -75,26 +77,45 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, words long, size long, bands array<long>")
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several texts; `ties` adds up the sizes of a text's buckets."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "bucket"), "buckets")
+    return stored(shared.join(shared.groupBy("id").agg(F.sum("n").alias("ties")), "id").select("id", "bucket", "ties"), "buckets")
+
+
+def _with_centres(shared: DataFrame, choices: DataFrame) -> DataFrame:
+    """Members of each bucket with its centre: the choice that shares most with other texts, ties to the smaller id."""
+    rank = F.struct("ties", (-F.col("id")).alias("id"), "component")
+    centres = choices.groupBy("bucket").agg(F.max(rank).alias("c"))
+    return shared.join(centres.select("bucket", (-F.col("c.id")).alias("centre"), F.col("c.component").alias("around")), "bucket")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
     """`a` and `b`: every member of a bucket with the bucket's centre, each pair once.
 
-    The centre is the member whose buckets hold most texts in all; ties go to
-    the smaller id. Both the centre and the pairs come from partial aggregates,
-    so a bucket of any size is spread over many tasks.
+    Both the centre and the pairs come from partial aggregates, so a bucket of
+    any size is spread over many tasks.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(sizes, "bucket"), "buckets")
-    ties = shared.groupBy("id").agg(F.sum("n").alias("ties"))
-    centres = shared.join(ties, "id").groupBy("bucket").agg(F.max(F.struct("ties", (-F.col("id")).alias("id"))).alias("centre"))
-    pairs = shared.join(centres, "bucket").select((-F.col("centre.id")).alias("a"), F.col("id").alias("b"))
-    return pairs.where("a <> b").distinct()
+    shared = shared.withColumn("component", F.lit(0))
+    return _with_centres(shared, shared).where("centre <> id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def bridging_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """For buckets that still hold several groups: their members with a centre from another group.
+
+    Buckets pick centres by hash here, so that many different texts get to be one.
+    """
+    shared = shared.join(groups, "id", "left").select(
+        "id", "bucket", F.xxhash64("id", "bucket").alias("ties"), F.coalesce("component", "id").alias("component")
+    )
+    outside = _with_centres(shared, shared).where("component <> around").select("id", "bucket", "ties", "component")
+    found = _with_centres(shared, outside).where("component <> around")
+    return found.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose shingle multisets have at least this weighted Jaccard similarity."""
-    pairs = stored(pairs, "pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(documents.select("doc_id", "text").join(needed, "doc_id"), "texts")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b"
     )
@@ -147,7 +168,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         prints.where("size > 0").groupBy("words", "size").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     )
     copies = stored(copies, "copies")
-    members = copies.where("id IS NOT NULL").select("id", F.explode("bands").alias("bucket")).distinct()
-    groups = connected(similar_pairs(documents, candidate_pairs(members), threshold))
+    shared = shared_buckets(copies.where("id IS NOT NULL").select("id", F.explode("bands").alias("bucket")).distinct())
+    ids = shared.select(F.col("id").alias("doc_id")).distinct()
+    texts = stored(documents.select("doc_id", "text").join(ids, "doc_id"), "texts")
+    links = stored(similar_pairs(texts, candidate_pairs(shared), threshold), "links")
+    groups = connected(links)
+    while not (more := stored(similar_pairs(texts, bridging_pairs(shared, groups), threshold), "links")).isEmpty():
+        links = links.union(more)
+        groups = connected(links)
     owners = copies.join(groups, "id", "left").select("words", "size", F.coalesce("component", "id").alias("group_id"))
     return prints.join(owners, ["words", "size"], "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelsift.llm import bpe, neardup, packing, quality, repetition, toxicity, url_rules
+from reelsift.llm import bpe, neardup, neighbours, packing, quality, repetition, toxicity, unigram, url_rules
 from reelsift.sources.tables import read_table
 
 
@@ -29,6 +30,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    return unigram.token_counts(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to."""
     return neardup.near_duplicates(read_table(spark, folder, "documents"))
