@@ -87,3 +87,17 @@ def scored(documents: DataFrame, features: Features, model, threshold: float) ->
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def accepted(documents: DataFrame, features: Features, model, least: float = 0.0, below: float = 2.0) -> DataFrame:
+    """The documents whose score is at least `least` and under `below`, with all their columns."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = model.table()
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                owner, buckets = features(block)
+                scores = model.score(owner, buckets, block.texts, table)
+                yield batch.slice(block.first, block.texts).filter(pa.array((scores >= least) & (scores < below)))
+
+    return documents.mapInArrow(choose, documents.schema)

@@ -178,3 +178,20 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         groups = connected(links)
     owners = copies.join(groups, "id", "left").select("words", "size", F.coalesce("component", "id").alias("group_id"))
     return prints.join(owners, ["words", "size"], "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+
+
+def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
+
+    Of rows that share a doc_id one stays. Rows without a doc_id stay unless
+    their words equal those of another document.
+    """
+    groups = near_duplicates(documents, threshold)
+    chosen = groups.where("doc_id <=> group_id").select(F.col("doc_id").alias("kept")).distinct()
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
+    return (
+        documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+        .withColumn("_unnamed_text", unnamed)
+        .dropDuplicates(["doc_id", "_unnamed_text"])
+        .drop("_unnamed_text")
+    )

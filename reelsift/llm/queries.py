@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import bpe, neardup, neighbours, packing, quality, repetition, toxicity, unigram, url_rules
+from reelsift.llm import bpe, licenses, neardup, neighbours, packing, quality, repetition, toxicity, unigram, url_rules
 from reelsift.sources.tables import read_table
 
 
@@ -30,6 +30,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices that documents hold."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
 def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     return unigram.token_counts(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
