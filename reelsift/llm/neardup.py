@@ -102,14 +102,13 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
 
 
 def bridging_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """For buckets that still hold several groups: their members with a centre from another group.
+    """For buckets that still hold several groups: their members with a centre from outside the main group.
 
-    Buckets pick centres by hash here, so that many different texts get to be one.
+    Buckets pick these centres by hash, so that many different texts get to be one.
     """
-    shared = shared.join(groups, "id", "left").select(
-        "id", "bucket", F.xxhash64("id", "bucket").alias("ties"), F.coalesce("component", "id").alias("component")
-    )
-    outside = _with_centres(shared, shared).where("component <> around").select("id", "bucket", "ties", "component")
+    shared = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    outside = _with_centres(shared, shared).where("component <> around")
+    outside = outside.select("id", "bucket", F.xxhash64("id", "bucket").alias("ties"), "component")
     found = _with_centres(shared, outside).where("component <> around")
     return found.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
 
