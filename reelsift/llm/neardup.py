@@ -169,7 +169,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = stored(copies, "copies")
     shared = shared_buckets(copies.where("id IS NOT NULL").select("id", F.explode("bands").alias("bucket")).distinct())
     ids = shared.select(F.col("id").alias("doc_id")).distinct()
-    texts = stored(documents.select("doc_id", "text").join(ids, "doc_id"), "texts")
+    # These ids grow with the corpus, so they are never broadcast.
+    texts = stored(documents.select("doc_id", "text").join(ids.hint("merge"), "doc_id"), "texts")
     links = stored(similar_pairs(texts, candidate_pairs(shared), threshold), "links")
     groups = connected(links)
     while not (more := stored(similar_pairs(texts, bridging_pairs(shared, groups), threshold), "links")).isEmpty():
