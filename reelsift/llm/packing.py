@@ -49,10 +49,16 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_token: int
         library = Tokenizer.from_file(tokenizer)
         library.no_truncation()
         library.no_padding()
-        table = ChunkTable(
-            lambda chunks: [np.array(e.ids, np.uint32) for e in library.encode_batch(chunks, add_special_tokens=False)],
-            space_led_chunks,
-        )
+
+        def encode(chunks: list[str]) -> list[np.ndarray]:
+            # The library's results are far larger than the ids, so few are held at a time.
+            return [
+                np.array(e.ids, np.uint32)
+                for at in range(0, len(chunks), 5000)
+                for e in library.encode_batch_fast(chunks[at : at + 5000], add_special_tokens=False)
+            ]
+
+        table = ChunkTable(encode, space_led_chunks)
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
             for first, ids, bounds in table.texts(batch.column("text")):
