@@ -12,6 +12,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 from typing import Any
 
@@ -142,6 +143,13 @@ class PairIndexEncoder:
         return gather(self.names, self.name_offsets, ids.astype(np.int64)).tobytes()[:-1]
 
 
+@cache
+def _chunk_ids(tokenizer: str) -> tuple[PairIndexEncoder, ChunkTable]:
+    """Encoder and ids of chunks, kept for all tasks of a worker process."""
+    encoder = PairIndexEncoder(tokenizer)
+    return encoder, ChunkTable(encoder.encode_chunks, lambda block: block.spans())
+
+
 def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Number of tokens and checksums of the ids and of the decoded text of every document.
 
@@ -152,8 +160,7 @@ def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairIndexEncoder(tokenizer)
-        table = ChunkTable(encoder.encode_chunks, lambda block: block.spans())
+        encoder, table = _chunk_ids(tokenizer)
         for batch in batches:
             for first, ids, bounds in table.texts(batch.column("text")):
                 parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]

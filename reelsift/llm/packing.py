@@ -8,8 +8,10 @@ afterwards.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -40,25 +42,33 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_token: int = 0) -> DataFrame:
-    """Every document's ids and an end token, cut into pieces of `size` tokens, of which the first may be shorter."""
+@cache
+def _chunk_ids(tokenizer: str) -> ChunkTable:
+    """Ids of chunks, kept for all tasks of a worker process."""
+    from tokenizers import Tokenizer
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    # Spark already runs a task on each core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    library = Tokenizer.from_file(tokenizer)
+    library.no_truncation()
+    library.no_padding()
+
+    def encode(chunks: list[str]) -> list[np.ndarray]:
+        # The library's results are far larger than the ids, so few are held at a time.
+        return [
+            np.array(e.ids, np.uint32)
+            for at in range(0, len(chunks), 5000)
+            for e in library.encode_batch_fast(chunks[at : at + 5000], add_special_tokens=False)
+        ]
 
-        library = Tokenizer.from_file(tokenizer)
-        library.no_truncation()
-        library.no_padding()
+    return ChunkTable(encode, space_led_chunks)
 
-        def encode(chunks: list[str]) -> list[np.ndarray]:
-            # The library's results are far larger than the ids, so few are held at a time.
-            return [
-                np.array(e.ids, np.uint32)
-                for at in range(0, len(chunks), 5000)
-                for e in library.encode_batch_fast(chunks[at : at + 5000], add_special_tokens=False)
-            ]
 
-        table = ChunkTable(encode, space_led_chunks)
+def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_token: int = 0) -> DataFrame:
+    """Every document's ids and an end token, cut into pieces of `size` tokens, of which the first may be shorter."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _chunk_ids(tokenizer)
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
             for first, ids, bounds in table.texts(batch.column("text")):

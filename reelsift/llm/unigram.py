@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,13 @@ def _code_points(strings: list[str]) -> tuple[Block, np.ndarray, np.ndarray]:
     return Block(0, 1, data, np.array([0, len(data)])), np.append(0, ends[:-1]), ends
 
 
+@cache
+def _chunk_counts(model: str) -> ChunkTable:
+    """Token counts of words, kept for all tasks of a worker process."""
+    counter = TrieCounter(zipf_vocabulary(model))
+    return ChunkTable(lambda words: counter.count(words).reshape(-1, 1), lambda block: block.spans())
+
+
 def token_counts(documents: DataFrame, model: str) -> DataFrame:
     """n_tokens and n_words of every document, from its whole text.
 
@@ -106,8 +114,7 @@ def token_counts(documents: DataFrame, model: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TrieCounter(zipf_vocabulary(model))
-        table = ChunkTable(lambda words: counter.count(words).reshape(-1, 1), lambda block: block.spans())
+        table = _chunk_counts(model)
         for batch in batches:
             for first, counts, bounds in table.texts(batch.column("text")):
                 total = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
