@@ -106,13 +106,22 @@ def bridging_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
     Buckets pick these centres by hash, so that many different texts get to be one.
     """
-    shared = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shared = shared.join(groups, "id")
     outside = _with_centres(shared, shared).where("component <> around")
     outside = outside.select("id", "bucket", F.xxhash64("id", "bucket").alias("ties"), "component")
     found = _with_centres(shared, outside).where("component <> around")
     return found.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
 
 
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after joining those that a link connects."""
+    from_a = groups.select(F.col("id").alias("a"), F.col("component").alias("left_group"))
+    from_b = groups.select(F.col("id").alias("b"), F.col("component").alias("right_group"))
+    between = links.join(from_a, "a").join(from_b, "b").select(F.col("left_group").alias("a"), F.col("right_group").alias("b"))
+    larger = connected(between).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    return groups.join(larger, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))
+
+
 def similar_pairs(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose shingle multisets have at least this weighted Jaccard similarity."""
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a").join(
@@ -171,11 +180,15 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     ids = shared.select(F.col("id").alias("doc_id")).distinct()
     # These ids grow with the corpus, so they are never broadcast.
     texts = stored(documents.select("doc_id", "text").join(ids.hint("merge"), "doc_id"), "texts")
-    links = stored(similar_pairs(texts, candidate_pairs(shared), threshold), "links")
-    groups = connected(links)
-    while not (more := stored(similar_pairs(texts, bridging_pairs(shared, groups), threshold), "links")).isEmpty():
-        links = links.union(more)
-        groups = connected(links)
+    groups = connected(similar_pairs(texts, candidate_pairs(shared), threshold))
+    groups = stored(
+        ids.join(groups, F.col("doc_id") == F.col("id"), "left").select(
+            F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component")
+        ),
+        "groups",
+    )
+    while not (links := stored(similar_pairs(texts, bridging_pairs(shared, groups), threshold), "links")).isEmpty():
+        groups = stored(merged(groups, links), "groups")
     owners = copies.join(groups, "id", "left").select("words", "size", F.coalesce("component", "id").alias("group_id"))
     return prints.join(owners, ["words", "size"], "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
