@@ -138,7 +138,7 @@ def fetch_gaps(crawls: DataFrame, slices: int | None = None, status: int = 200)
         F.max("t").alias("hi"),
         F.max(F.when(F.col("first_copy"), F.col("step"))).alias("gap"),
     )
-    across = Window.partitionBy("movie_id").orderBy("lo")
+    across = Window.partitionBy("movie_id").orderBy("lo", "hi")
     per_slice = per_slice.withColumn("edge", F.col("lo") - F.lag("hi").over(across))
     out = per_slice.groupBy("movie_id").agg(
         F.sum("fetches").alias("fetches"),

@@ -221,3 +221,24 @@ SELECT v.movie_id, v.title, v.rating_score AS catalogue_score, l.rating_score AS
   l.rating_count AS crawled_rating_count,
   CAST(l.rating_count AS BIGINT) - CAST(v.rating_count AS BIGINT) AS rating_count_change, l.crawled_at
 FROM valid v JOIN latest l ON v.movie_id = l.movie_id"""
+
+
+def run_crawl_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from each valid movie's last successful crawl to the newest fetch
+    in the log, NULL if it has none, to decide which pages to fetch again."""
+    crawls = _crawls(spark, tables_dir)
+    newest = crawls.agg(F.max(F.unix_micros("crawled_at"))).scalar()
+    last = (
+        crawls.where("http_status = 200")
+        .groupBy(F.col("movie_id").alias("_crawled"))
+        .agg(F.max(F.unix_micros("crawled_at")).alias("_last"))
+    )
+    valid = valid_movies(read_table(spark, tables_dir, "movies"), ["title"]).select("movie_id")
+    hours = (newest - F.col("_last")) / F.lit(3_600_000_000.0)
+    return valid.join(last, valid.movie_id == last._crawled, "left").select("movie_id", hours.alias("hours_since_crawl"))
+
+
+CRAWL_FRESHNESS_SQL = f"""WITH {valid_movies_sql(['title'])}, last AS (
+  SELECT movie_id, max(crawled_at) AS at FROM movie_crawls WHERE http_status = 200 GROUP BY movie_id)
+SELECT v.movie_id, (epoch_us((SELECT max(crawled_at) FROM movie_crawls)) - epoch_us(l.at)) / 3600000000.0 AS hours_since_crawl
+FROM valid v LEFT JOIN last l ON v.movie_id = l.movie_id"""

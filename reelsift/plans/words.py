@@ -15,7 +15,7 @@ from reelsift.operators.words import (
     word_count,
 )
 from reelsift.plans.catalogue import valid_movies, valid_movies_sql
-from reelsift.sources.tables import read_table, spread
+from reelsift.sources.tables import read_table
 
 # White-space characters that separate words, as an RE2 pattern for DuckDB.
 DUCKDB_WHITESPACE = (
@@ -36,8 +36,8 @@ GROUP BY word{tail}"""
 
 
 def _text(spark: SparkSession, tables_dir: str, table: str, col: str) -> DataFrame:
-    """One text column of a table, spread over all cores for splitting."""
-    return spread(read_table(spark, tables_dir, table).select(col))
+    """One text column of a table."""
+    return read_table(spark, tables_dir, table).select(col)
 
 
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ SUMMARY_WORD_COUNT_SQL = _count_sql("movies", "summary", order=False)
 
 def run_line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per word occurrence of every text line, with its position."""
-    lines = spread(read_table(spark, tables_dir, "text_lines").select("line_id", "text"))
+    lines = read_table(spark, tables_dir, "text_lines").select("line_id", "text")
     return tokenize(lines, "text", keep=["line_id"], position="position")
 
 

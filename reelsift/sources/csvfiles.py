@@ -13,7 +13,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The eleven catalogue columns, in export order.
@@ -32,6 +32,11 @@ MOVIE_COLUMNS = [
 ]
 
 
+def plain_path(path: Column) -> Column:
+    """A file path as it was named: Spark reports spaces and other characters percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -59,7 +64,6 @@ def read_csv(
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", False)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
@@ -69,18 +73,18 @@ def read_csv(
     if renamed:
         df = df.withColumnsRenamed(renamed)
     if with_file_name:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
+        df = df.withColumn("source_file", plain_path(F.col("_metadata.file_path")))
     return df
 
 
-def read_whole_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+def read_whole_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """One row per file under ``path``: its ``file_path`` and whole text as
     ``content``.  Each file is read by one task."""
     return (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+        .select(plain_path(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
     )
 
 
@@ -91,6 +95,8 @@ def _field_counter():
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out_name, out_no, out_count = [], [], []
+        # An unclosed quote makes the rest of the file one field.
+        csv.field_size_limit(2**31 - 1)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 text = content[1:] if content.startswith("\ufeff") else content

@@ -15,22 +15,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer partitions.
-
-    A table stored as one large row group is read by one task, which would
-    then do all the CPU-heavy work (splitting text, parsing) alone.  Below the
-    cluster's default parallelism the rows are redistributed round-robin; a
-    large table already has more partitions than cores and is left alone, so
-    this adds no shuffle at scale.  Apply it to a scan (with projections or
-    filters), not after a shuffle: counting partitions plans the input.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.crawls import latest_fetch
 from reelsift.scratch import new_folder
-from reelsift.streaming.keyed import epoch_writer, read_keyed, run_to_end, table_stream
+from reelsift.streaming.keyed import committed_rows, epoch_writer, read_keyed, run_to_end, table_stream
 
 
 def latest_ratings_query(crawls: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -32,41 +32,38 @@ def run_stream_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_keyed(spark, table, ["movie_id"])
 
 
-def hourly_fetches_query(crawls: DataFrame, table_path: str, checkpoint: str, lateness: str = "7 days"):
-    """Maintain per (UTC hour, movie) fetch counts as records stream in.
+def hourly_fetches_query(crawls: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Append each fetch's id, movie, time and status to a table as records stream in.
 
-    Redelivered records are dropped by ``crawl_id`` while the watermark,
-    ``lateness`` behind the latest fetch time seen, still covers them; a
-    record later than that would be dropped, so ``lateness`` must exceed the
-    longest delivery delay.  Hour windows older than the watermark leave the
-    state store.
+    The stream keeps no state, so a record counts however late it arrives.
     """
-    ok = (F.col("http_status") == 200).cast("long")
-    counts = (
-        crawls.withWatermark("crawled_at", lateness)
-        .dropDuplicatesWithinWatermark(["crawl_id"])
-        .groupBy(F.window("crawled_at", "1 hour"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("fetches"), F.sum(ok).alias("ok_fetches"))
-        .select(F.col("window.start").alias("window_start"), "movie_id", "fetches", "ok_fetches")
-    )
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(epoch_writer(table_path)), checkpoint)
+    fetches = crawls.select("crawl_id", "movie_id", "crawled_at", "http_status")
+    run_to_end(fetches.writeStream.outputMode("append").foreachBatch(epoch_writer(table_path)), checkpoint)
+
 
+def hourly_totals(fetches: DataFrame) -> DataFrame:
+    """Fetches, successful fetches and distinct movies per UTC hour, each fetch id counted once.
 
-def hourly_totals(per_movie: DataFrame) -> DataFrame:
-    """Fetches, successful fetches and distinct movies per hour."""
+    Totals are made in two steps, first per movie, so that an hour's distinct
+    movies are never gathered in one task.
+    """
+    once = fetches.groupBy("crawl_id").agg(F.min(F.struct("crawled_at", "movie_id", "http_status")).alias("f")).select("f.*")
+    per_movie = once.groupBy(F.window("crawled_at", "1 hour")["start"].alias("window_start"), "movie_id").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("http_status") == 200).alias("ok_fetches")
+    )
     return per_movie.groupBy("window_start").agg(
         F.sum("fetches").alias("fetches"),
         F.sum("ok_fetches").alias("ok_fetches"),
-        F.count(F.lit(1)).alias("distinct_movies"),
+        F.count("movie_id").alias("distinct_movies"),
     )
 
 
 def run_stream_crawl_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the crawl log into hourly fetch counts and return them."""
+    """Stream the crawl log into a table of fetches and return their hourly counts."""
     root = new_folder(spark, "stream-crawl-hourly")
     table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     hourly_fetches_query(table_stream(spark, tables_dir, "movie_crawls"), table, checkpoint)
-    return hourly_totals(read_keyed(spark, table, ["window_start", "movie_id"]))
+    return hourly_totals(committed_rows(spark, table))
 
 
 STREAM_CRAWL_HOURLY_SQL = """WITH f AS (SELECT DISTINCT crawl_id, movie_id, crawled_at, http_status FROM movie_crawls)

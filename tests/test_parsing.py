@@ -94,13 +94,13 @@ def test_lenient_double(spark):
 
 @pytest.mark.parametrize("text,expected", INT_CASES)
 def test_duckdb_int_spelling(text, expected):
-    got = duckdb.execute(f"SELECT {duckdb_sql.lenient_int('t')} FROM (SELECT ?::VARCHAR AS t)", [text]).fetchone()[0]
+    got = duckdb.connect().execute(f"SELECT {duckdb_sql.lenient_int('t')} FROM (SELECT ?::VARCHAR AS t)", [text]).fetchone()[0]
     assert got == expected
 
 
 @pytest.mark.parametrize("text,expected", DOUBLE_CASES)
 def test_duckdb_double_spelling(text, expected):
-    got = duckdb.execute(f"SELECT {duckdb_sql.lenient_double('t')} FROM (SELECT ?::VARCHAR AS t)", [text]).fetchone()[0]
+    got = duckdb.connect().execute(f"SELECT {duckdb_sql.lenient_double('t')} FROM (SELECT ?::VARCHAR AS t)", [text]).fetchone()[0]
     assert _same(got, expected)
 
 

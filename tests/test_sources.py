@@ -28,14 +28,23 @@ def test_whole_files_and_field_counts(spark, tmp_path):
     assert got == [(2, 2), (3, 4)]
 
 
-def test_spread_only_widens_narrow_scans(spark, tmp_path):
-    from reelsift.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = str(tmp_path / "narrow")
-    spark.range(1000).coalesce(1).write.parquet(narrow)
-    assert spread(spark.read.parquet(narrow)).rdd.getNumPartitions() == cores
-    wide = str(tmp_path / "wide")
-    spark.range(1000).repartition(cores * 2).write.parquet(wide)
-    scan = spark.read.parquet(wide)
-    assert spread(scan) is scan
+def test_exports_of_any_name_are_read(spark, tmp_path):
+    # Made-up exports: names with a space, a plus and other endings, and a quote that is never closed.
+    long_text = "x" * 200_000
+    for name, record in [("a 1.csv", "1,A"), ("b+2.CSV", "2,B"), ("c.txt", "3"), ("d.csv", f'4,"{long_text}\n5,E')]:
+        (tmp_path / name).write_text(f"movie_id,title\n{record}\n", encoding="utf-8")
+    assert {r.movie_id for r in read_csv(spark, str(tmp_path)).collect()} == {"1", "2", "3", "4"}
+    files = read_whole_files(spark, str(tmp_path)).withColumnRenamed("file_path", "file_name")
+    assert {r.file_name.rsplit("/", 1)[1] for r in files.collect()} == {"a 1.csv", "b+2.CSV", "c.txt", "d.csv"}
+    assert [(r.file_name.rsplit("/", 1)[1], r.field_count) for r in malformed_records(files).collect()] == [("c.txt", 1)]
+
+
+def test_gap_between_slices_with_equal_times(spark):
+    from reelsift.operators.crawls import fetch_gaps
+
+    # Made-up fetches: many at one moment, then one 990 seconds later and one 1000 seconds later.
+    rows = [(i, 1, 0, 200) for i in range(40)] + [(50, 1, 990, 200), (51, 1, 1000, 200)]
+    crawls = spark.createDataFrame(rows, "crawl_id long, movie_id long, s long, http_status int")
+    crawls = crawls.selectExpr("crawl_id", "movie_id", "timestamp_seconds(s) AS crawled_at", "http_status")
+    for slices in (2, 5, 16):
+        assert fetch_gaps(crawls, slices).first().max_gap_seconds == 990.0
