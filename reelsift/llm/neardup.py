@@ -1,12 +1,13 @@
 """Near-duplicate documents by weighted similarity of their five-word shingles.
 
 Texts with the same words are merged first. Signatures of the rest are cut into
-bands; texts that agree on a band are candidates. In each such bucket only the
-text that shares most with others is compared with the members, so work grows
-with the bucket and not with its square. Compared pairs are verified on the full
-multisets, and groups are the connected components of the verified links. While
-buckets hold members of several groups, these are compared with a centre of
-another group, until that finds no more links.
+bands; texts that agree on a band are candidates. In each such bucket the text
+that shares most with others, its centre, is compared with the members first.
+Pairs are verified on the full multisets, and groups are the connected
+components of the verified links. Most members then belong to their centre's
+group and need no more comparisons. Those outside it are compared with all other
+texts around the centre, in blocks, so that every candidate pair ends up in one
+group or is verified.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from reelsift.llm.wordarrays import Block, blocks, mix, ngrams
 WORDS = 5
 #: Pairs at similarity 0.8 meet in some band with probability 1 - (1 - 0.8**5)**25 > 0.9999.
 BANDS, ROWS = 25, 5
+#: Texts of a block; a task compares two blocks at a time.
+BLOCK = 400
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,33 +87,85 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return stored(shared.join(shared.groupBy("id").agg(F.sum("n").alias("ties")), "id").select("id", "bucket", "ties"), "buckets")
 
 
-def _with_centres(shared: DataFrame, choices: DataFrame) -> DataFrame:
-    """Members of each bucket with its centre: the choice that shares most with other texts, ties to the smaller id."""
-    rank = F.struct("ties", (-F.col("id")).alias("id"), "component")
-    centres = choices.groupBy("bucket").agg(F.max(rank).alias("c"))
-    return shared.join(centres.select("bucket", (-F.col("c.id")).alias("centre"), F.col("c.component").alias("around")), "bucket")
-
-
 def candidate_pairs(shared: DataFrame) -> DataFrame:
-    """`a` and `b`: every member of a bucket with the bucket's centre, each pair once.
+    """`a` and `b`: the centre of every bucket with each other member, each pair once.
 
-    Both the centre and the pairs come from partial aggregates, so a bucket of
-    any size is spread over many tasks.
+    The centre is the member with most `ties`, of these the smallest id. Both it
+    and the pairs come from partial aggregates, so a bucket of any size is
+    spread over many tasks.
     """
-    shared = shared.withColumn("component", F.lit(0))
-    return _with_centres(shared, shared).where("centre <> id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    centres = shared.groupBy("bucket").agg(F.max(F.struct("ties", (-F.col("id")).alias("id"))).alias("c"))
+    around = shared.join(centres.select("bucket", (-F.col("c.id")).alias("a")), "bucket")
+    return around.where("a <> id").select("a", F.col("id").alias("b")).distinct()
 
 
-def bridging_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """For buckets that still hold several groups: their members with a centre from outside the main group.
+def blocks_to_compare(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cuts the texts around each centre `a` into cells of at most about two blocks.
 
-    Buckets pick these centres by hash, so that many different texts get to be one.
+    Every text outside the centre's group meets every other text around the
+    centre in one cell, as one of its `left` and one of its `right` texts. Texts
+    of the centre's group meet no others of that group.
     """
-    shared = shared.join(groups, "id")
-    outside = _with_centres(shared, shared).where("component <> around")
-    outside = outside.select("id", "bucket", F.xxhash64("id", "bucket").alias("ties"), "component")
-    found = _with_centres(shared, outside).where("component <> around")
-    return found.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    of_centre = groups.select(F.col("id").alias("a"), F.col("component").alias("around"))
+    members = pairs.join(groups.withColumnRenamed("id", "b"), "b").join(of_centre, "a")
+    members = members.select("a", F.col("b").alias("id"), "component", (F.col("component") != F.col("around")).alias("outside"))
+    counts = members.groupBy("a").agg(F.count_if("outside").alias("outer"), F.count("*").alias("n")).where("outer > 0 AND n > 1")
+    outer = F.ceil(F.col("outer") / BLOCK)
+    inner = F.ceil((F.col("n") - F.col("outer")) / BLOCK)
+    place = F.xxhash64("id", "a")
+    own = F.when(F.col("outside"), F.pmod(place, outer)).otherwise(outer + F.pmod(place, F.greatest(inner, F.lit(1))))
+    others = F.when(F.col("outside"), outer + inner).otherwise(outer)
+    return (
+        members.join(counts, "a")
+        .select("a", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+        .select(
+            "a",
+            "id",
+            "component",
+            F.least("own", "other").alias("row"),
+            F.greatest("own", "other").alias("column"),
+            (F.col("own") <= F.col("other")).alias("left"),
+            (F.col("own") >= F.col("other")).alias("right"),
+        )
+    )
+
+
+def links_within(cells: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """`a` and `b`: similar texts of different groups, one link for each left text and group."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        ids, component, left, right = (cell.column(c).to_numpy() for c in ("id", "component", "left", "right"))
+        grams = _counted(cell.column("text").combine_chunks())
+        left, right = np.flatnonzero(left), np.flatnonzero(right)
+        close = similarities([grams[i] for i in left], [grams[i] for i in right]) >= threshold
+        x, y = np.nonzero(close & (component[left][:, None] != component[right]))
+        _, first = np.unique(np.stack([x, component[right[y]]]), axis=1, return_index=True)
+        return pa.table({"a": ids[left[x[first]]], "b": ids[right[y[first]]]})
+
+    # Texts grow with the corpus, so they are never broadcast.
+    placed = cells.join(texts.select(F.col("doc_id").alias("id"), "text").hint("merge"), "id")
+    return placed.groupBy("a", "row", "column").applyInArrow(compare, "a long, b long")
+
+
+def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of each left set of distinct numbers with each right one."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)))
+    for at in range(0, len(shared), 4096):
+        part = shared[at : at + 4096]
+        common += _incidence(left, part) @ _incidence(right, part).T
+    sizes = np.array([len(x) for x in left])[:, None] + np.array([len(y) for y in right])
+    return common / np.maximum(sizes - common, 1)
+
+
+def _incidence(sets: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
+    """Which of the sorted numbers each set holds, as rows of 0 and 1."""
+    found = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, values in zip(found, sets, strict=True):
+        at = np.minimum(np.searchsorted(numbers, values), len(numbers) - 1)
+        row[at[numbers[at] == values]] = 1
+    return found
 
 
 def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -180,15 +235,16 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     ids = shared.select(F.col("id").alias("doc_id")).distinct()
     # These ids grow with the corpus, so they are never broadcast.
     texts = stored(documents.select("doc_id", "text").join(ids.hint("merge"), "doc_id"), "texts")
-    groups = connected(similar_pairs(texts, candidate_pairs(shared), threshold))
+    pairs = stored(candidate_pairs(shared), "pairs")
+    groups = connected(similar_pairs(texts, pairs, threshold))
     groups = stored(
         ids.join(groups, F.col("doc_id") == F.col("id"), "left").select(
             F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component")
         ),
         "groups",
     )
-    while not (links := stored(similar_pairs(texts, bridging_pairs(shared, groups), threshold), "links")).isEmpty():
-        groups = stored(merged(groups, links), "groups")
+    links = stored(links_within(blocks_to_compare(pairs, groups), texts, threshold), "links")
+    groups = merged(groups, links)
     owners = copies.join(groups, "id", "left").select("words", "size", F.coalesce("component", "id").alias("group_id"))
     return prints.join(owners, ["words", "size"], "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 

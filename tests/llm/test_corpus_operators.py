@@ -12,6 +12,7 @@ from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,29 @@ def test_signatures_estimate_weighted_similarity():
     assert not found[2].any()
 
 
+def test_near_duplicate_links_away_from_centres(spark, monkeypatch):
+    """Made-up variants of one text, many of them just under or over the limit, against all pairs."""
+    monkeypatch.setattr(neardup, "BLOCK", 20)
+    random = np.random.default_rng(5)
+    base = [f"w{n}" for n in random.integers(0, 5000, 300)]
+    texts = []
+    for n in range(120):
+        words = list(base)
+        for at in random.choice(300, 1 + n % 7, replace=False):
+            words[at] = f"v{n}x{at}"
+        texts.append(" ".join(words))
+    sets = neardup._counted(pa.array(texts))
+    group = list(range(len(texts)))
+    for x in range(len(texts)):
+        for y in range(x):
+            if group[x] != group[y] and neardup.overlap(sets[x], sets[y]) >= 0.8:
+                old, new = max(group[x], group[y]), min(group[x], group[y])
+                group = [new if g == old else g for g in group]
+    found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 1 < len(set(group)) < len(texts)
+    assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_near_duplicates(spark, documents, empty):
     base = prose(70, 200).split()
     near = [*base[:100], "changed", *base[101:]]
