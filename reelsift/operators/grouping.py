@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.rounding import round_half_up
+from reelsift.functions.rounding import rounded_mean
 
 
 def bucket(c: str | Column, width: float) -> Column:
@@ -33,10 +33,9 @@ def group_stats(
     the shuffle, so a very frequent key costs one row per partition.
     """
     aggs = [F.count(F.lit(1)).alias(count_name)]
-    for name, (c, _) in dict(averages).items():
-        aggs.append(F.avg(F.col(c)).alias(name))
+    for name, (c, places) in dict(averages).items():
+        aggs.append((F.avg(c) if places is None else rounded_mean(c, places)).alias(name))
     out = df.groupBy(*keys).agg(*aggs)
     if min_count is not None:
         out = out.where(F.col(count_name) >= min_count)
-    rounded = {name: round_half_up(name, places) for name, (_, places) in dict(averages).items() if places is not None}
-    return out.withColumns(rounded) if rounded else out
+    return out

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The eleven catalogue columns, in export order.
 MOVIE_COLUMNS = [
@@ -46,9 +49,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder into all-text columns named by the header.
 
-    Columns are named by the first file's header, and every other file's
-    header is checked against those names, so a file listing its columns in
-    another order fails the read instead of being bound by position.  An
+    Every file's own header names its columns: files with equal headers are
+    read together and the parts combined by column name.  A column that a
+    file lacks is NULL in its records.  An
     empty field reads as NULL unless ``null_value`` names another marker,
     in which case empty fields stay empty strings.  Short records are padded
     with NULL and extra fields dropped.  ``with_file_name`` adds the path of
@@ -67,6 +70,39 @@ def read_csv(
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    headers = files_by_header(spark, path)
+    if len(headers) > 1:
+        # Headers are equal within a part, so its columns can be bound by position.
+        reader = reader.option("enforceSchema", True)
+        parts = [_named_csv(reader.schema(_text_columns(header)), files, with_file_name) for header, files in headers]
+        return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return _named_csv(reader, path, with_file_name)
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Every first line of files under ``path`` with these files' paths, as patterns that match one file each.
+
+    Only first lines and file names reach the driver, which lists the files anyway.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).where("trim(value) <> ''")
+    lines = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    firsts = lines.groupBy("file").agg(F.min_by("value", F.struct("start", "line")).alias("header"))
+    header = F.ltrim(F.col("header"), F.lit("\ufeff"))
+    groups = firsts.groupBy(header.alias("header")).agg(F.sort_array(F.collect_list(plain_path(F.col("file")))).alias("files"))
+    return [(g.header, [re.sub(r"([\\*?\[\]{}])", r"\\\1", f) for f in g.files]) for g in groups.orderBy(F.col("files")[0]).collect()]
+
+
+def _text_columns(header: str) -> StructType:
+    names = next(csv.reader([header]))
+    return StructType([StructField(name or f"_c{i}", StringType()) for i, name in enumerate(names)])
+
+
+def _named_csv(reader: DataFrameReader, path: str | list[str], with_file_name: bool) -> DataFrame:
     df = reader.csv(path)
     # A byte-order mark in the first header would end up in the first name.
     renamed = {c: c.lstrip("\ufeff") for c in df.columns if c.startswith("\ufeff")}

@@ -160,3 +160,13 @@ def test_lenient_parsing_matches_the_rule_on_random_text(spark):
             assert _same(r.d, _python_double(values[r.i])), repr(values[r.i])
 
     check()
+
+
+def test_means_are_rounded_once(spark):
+    from reelsift.operators.grouping import group_stats
+
+    rows = [("under", 8.0249999997), ("half", 8.02), ("half", 8.03), ("half", None), ("none", None), ("nan", float("nan"))]
+    found = group_stats(spark.createDataFrame(rows, "k string, x double"), ["k"], {"mean": ("x", 2)}, "n")
+    assert "partial_" in found._jdf.queryExecution().executedPlan().toString()
+    means = {r.k: r["mean"] for r in found.collect()}
+    assert means["under"] == 8.02 and means["half"] == 8.03 and means["none"] is None and means["nan"] != means["nan"]

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-import pytest
+import gzip
 
 from reelsift.sources.csvfiles import malformed_records, read_csv, read_whole_files
 
 
-def test_csv_header_in_another_order_fails_the_read(spark, tmp_path):
-    # Made-up exports whose second file lists the columns in another order.
+def test_every_csv_file_is_bound_by_its_own_header(spark, tmp_path):
+    # Made-up exports: columns in another order, an extra column, a byte-order mark, a compressed file and odd names.
     (tmp_path / "a.csv").write_text("movie_id,title\n1,A\n", encoding="utf-8")
-    (tmp_path / "b.csv").write_text("title,movie_id\nB,2\n", encoding="utf-8")
-    with pytest.raises(Exception):
-        read_csv(spark, str(tmp_path)).collect()
-    (tmp_path / "b.csv").write_text("\ufeffmovie_id,title\n2,B\n", encoding="utf-8")
-    assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path)).collect()) == [("1", "A"), ("2", "B")]
+    (tmp_path / "b [2].csv").write_text("title,movie_id\nB,2\n", encoding="utf-8")
+    (tmp_path / "c+3.CSV").write_text("\ufeffmovie_id,title\n3,C\n", encoding="utf-8")
+    (tmp_path / "d.csv").write_text("year,title,movie_id\n1994,D,4\n", encoding="utf-8")
+    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"title,movie_id\nE,5\n"))
+    (tmp_path / "f.csv").write_text("", encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path), with_file_name=True).collect()
+    assert sorted((r.movie_id, r.title, r.year) for r in rows) == [
+        ("1", "A", None), ("2", "B", None), ("3", "C", None), ("4", "D", "1994"), ("5", "E", None)
+    ]
+    assert {r.source_file.rsplit("/", 1)[1] for r in rows} == {"a.csv", "b [2].csv", "c+3.CSV", "d.csv", "e.csv.gz"}
 
 
 def test_whole_files_and_field_counts(spark, tmp_path):
