@@ -3,10 +3,10 @@ and hourly counts, fetch gaps, and merging fresh figures into the catalogue."""
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators.crawls import dedupe_fetches, fetch_gaps, latest_fetch, rating_count_daily, status_daily
@@ -120,34 +120,48 @@ def merge_latest_figures(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select(*catalogue.columns)
 
 
-VERSION = "version"
+COMMIT_SCHEMA = "version int, folder string"
 
 
-def newest_version(spark: SparkSession, table_path: str) -> int | None:
-    """Number of the newest version stored in a versioned table folder, or
-    None when it holds none.  Read from the file listing Spark makes anyway,
-    so no job runs."""
+def newest_commit(spark: SparkSession, table_path: str) -> Row | None:
+    """The last completed version stored under ``table_path`` with the folder
+    of its rows, or None when there is none."""
     try:
-        files = spark.read.parquet(table_path).inputFiles()
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path}/commits")
     except AnalysisException:
-        # No folder yet, or a folder without any version.
+        # Nothing has been stored yet.
         return None
-    numbers = [int(m.group(1)) for f in files for m in [re.search(rf"/{VERSION}=(\d+)/", f)] if m]
-    return max(numbers) if numbers else None
+    return commits.orderBy(F.desc("version"), "folder").first()
+
+
+def newest_version(spark: SparkSession, table_path: str) -> int | None:
+    """Number of the last completed version, or None when there is none."""
+    commit = newest_commit(spark, table_path)
+    return commit.version if commit else None
 
 
 def read_catalogue(spark: SparkSession, table_path: str) -> DataFrame:
     """The current catalogue stored as versions under ``table_path``."""
-    return spark.read.parquet(f"{table_path}/{VERSION}={newest_version(spark, table_path)}")
+    commit = newest_commit(spark, table_path)
+    if commit is None:
+        raise ValueError(f"no catalogue is stored under {table_path}")
+    return spark.read.parquet(f"{table_path}/{commit.folder}")
 
 
 def store_catalogue(df: DataFrame, table_path: str) -> DataFrame:
-    """Store ``df`` as the next version under ``table_path`` and return it."""
+    """Store ``df`` as the next version under ``table_path`` and return it.
+
+    Every attempt writes a folder of its own. A version exists once its commit,
+    a single small file, is in place, so a half-written one is never read.
+    """
     spark = df.sparkSession
     newest = newest_version(spark, table_path)
-    path = f"{table_path}/{VERSION}={0 if newest is None else newest + 1}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    version = 0 if newest is None else newest + 1
+    folder = f"rows-{version}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{table_path}/{folder}")
+    commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+    commit.coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
+    return read_catalogue(spark, table_path)
 
 
 def upsert_catalogue(spark: SparkSession, table_path: str, crawls: DataFrame) -> DataFrame:

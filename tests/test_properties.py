@@ -12,6 +12,7 @@ from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from reelsift.functions.tags import nonempty_tags
@@ -245,3 +246,17 @@ def test_genre_medians_meet_rank_bound(spark):
         target = math.ceil(len(xs) / 2)
         ranks = [i + 1 for i, v in enumerate(xs) if v == r.median_rating_count]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(xs) + 1e-9, g
+
+
+def test_failed_catalogue_write_is_never_read(spark, tmp_path):
+    from reelsift.plans.crawls import newest_version, read_catalogue, store_catalogue
+
+    table = str(tmp_path / "catalogue")
+    store_catalogue(spark.range(3), table)
+    # The second partition fails after the first has been written.
+    broken = spark.range(0, 10, 1, 2).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        store_catalogue(broken, table)
+    assert newest_version(spark, table) == 0 and read_catalogue(spark, table).count() == 3
+    store_catalogue(spark.range(5), table)
+    assert newest_version(spark, table) == 1 and read_catalogue(spark, table).count() == 5
