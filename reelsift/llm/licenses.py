@@ -28,6 +28,7 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright to this work.",
+    "All-Rights-Reserved": "All rights reserved.",
 }
 
 

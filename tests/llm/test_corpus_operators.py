@@ -231,6 +231,12 @@ def test_licenses(spark, documents, empty):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_reserved_rights_are_found(spark):
+    rows = [(1, f"{prose(82, 300)}\nAll rights reserved.\n{prose(83)}"), (2, "all rights of way, reserved seats")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r.doc_id, r.license) for r in found.collect()] == [(1, "All-Rights-Reserved")]
+
+
 def test_url_verdicts(spark):
     urls = [
         None, "", "no scheme", "http://", "http://COM/x", "http://a.com?x/y", "https://www.example.com/en/1#top", "http://m.example.com/en/2",
