@@ -1,14 +1,15 @@
 """Licence notices in documents, found with DataFrame functions only.
 
-A text's two-word shingles are cut into windows that overlap by half, so every
-notice lies whole in one of them. MinHash values of a window look up notices
-with an equal value. The shares of a notice's shingles that a retrieved window
-holds are then counted exactly.
+A text's two-word shingles are cut into windows that overlap, so every notice
+lies whole in one of them; notices of like length share a window size. MinHash
+values of a window look up notices with an equal value. The shares of a
+notice's shingles that a retrieved window holds are then counted exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,19 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def word_pairs(text: Column) -> Column:
-    """Hashes of neighbouring words; a word is a run of letters and digits, in lower case."""
+def word_pairs(text: Column, pair: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """`pair` of all neighbouring words, by default their hash; a word is a run of letters and digits, in lower case."""
     words = F.split(F.lower(F.concat(F.coalesce(text, F.lit("")), F.lit("."))), r"[^\p{L}\p{N}]+")
     return using(
-        words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+        words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))), lambda a, b: pair(a, b))
     )
 
 
-def _minhashes(pairs: Column, bands: int) -> Column:
-    """The smallest hash under each of `bands` hash functions, mixed with the function's number."""
+def _minhashes(pairs: Column, span: Column, bands: Column) -> Column:
+    """The smallest hash under each of `bands` hash functions, mixed with the function's number and the window size."""
     return F.transform(
-        F.sequence(F.lit(1), F.lit(bands)),
-        lambda band: F.xxhash64(band, F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, band)))),
+        F.sequence(F.lit(1), bands),
+        lambda band: F.xxhash64(span, band, F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, band)))),
     )
 
 
@@ -60,31 +61,50 @@ def find_licenses(
 
     `containment` is the largest share of the notice's word pairs found within
     one window, at least `least`; a lower limit also finds notices that differ
-    in a word, such as another version of the same licence. Each window is twice
-    as long as the longest notice, and there are enough hash functions for the
-    shortest one to be retrieved with probability `certainty`. Texts that are NULL, empty or
-    without notices give no rows; rows that share a doc_id count as one
-    document. Columns other than doc_id and text are not read.
+    in a word, such as another version of the same licence. Notices are grouped
+    by length, up to the next power of two. A group's windows start a `span`
+    apart and are two spans long, where a span is half as long again as the
+    group's longest notice, so that words may be filled in. There are enough
+    hash functions for a group's shortest notice to be retrieved with
+    probability `certainty`. Texts that are NULL, empty or without notices give
+    no rows; rows that share a doc_id count as one document. Columns other than
+    doc_id and text are not read.
     """
-    spark = documents.sparkSession
-    known = _templates(spark.createDataFrame(list(notices.items()), "license string, notice string"))
-    rows = known.collect()
-    longest, shortest = max(len(r.wanted) for r in rows), min(len(r.wanted) for r in rows)
-    window = 2 * longest
-    bands = math.ceil(math.log(1 - certainty) / math.log(1 - least * shortest / (window + shortest)))
-    every = F.array(*[F.lit(p) for p in sorted({p for r in rows for p in r.wanted})])
-
-    # Windows that share no word pair with any notice can't hold one.
+    groups = defaultdict(list)
+    for template in _templates(documents.sparkSession.createDataFrame(list(notices.items()), "license string, notice string")):
+        groups[template.length.bit_length()].append(template)
+    known, sizes = [], []
+    for group in groups.values():
+        span = math.ceil(1.5 * max(t.length for t in group))
+        shortest = min(len(t.wanted) for t in group)
+        bands = math.ceil(math.log(1 - certainty) / math.log(1 - least * shortest / (2 * span + shortest)))
+        sizes.append((span, bands, {mark for t in group for mark in _marks(t.wanted, t.letters, least)}))
+        known += [(t.license, t.wanted, span, bands) for t in group]
+
+    # A window without any of a group's marks can't hold enough of its notices.
     def windows_of(pairs: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(longest))
-        cut = F.transform(starts, lambda at: F.slice(pairs, at, F.lit(window)))
-        return F.when(F.arrays_overlap(pairs, every), F.filter(cut, lambda w: F.arrays_overlap(w, every)))
-
-    windows = documents.select("doc_id", F.explode(using(word_pairs(F.col("text")), windows_of)).alias("window")).select(
-        "doc_id", "window", F.explode(_minhashes(F.col("window"), bands)).alias("band")
+        def cut(span: int, bands: int, marks: set[int]) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(span))
+            windows = F.filter(
+                F.transform(starts, lambda at: F.slice(pairs, at, F.lit(2 * span))), lambda w: F.arrays_overlap(w, _array(marks))
+            )
+            windows = F.transform(
+                windows, lambda w: F.struct(w.alias("pairs"), F.lit(span).alias("span"), F.lit(bands).alias("bands"))
+            )
+            return F.when(F.arrays_overlap(pairs, _array(marks)), windows).otherwise(F.array().cast(_WINDOWS))
+
+        every = _array({mark for _, _, marks in sizes for mark in marks})
+        return F.when(F.arrays_overlap(pairs, every), F.concat(*[cut(*size) for size in sizes]))
+
+    windows = (
+        documents.select("doc_id", F.explode(using(word_pairs(F.col("text")), windows_of)).alias("window"))
+        .select("doc_id", "window.*")
+        .select("doc_id", "pairs", F.explode(_minhashes(F.col("pairs"), F.col("span"), F.col("bands"))).alias("band"))
+    )
+    lookup = documents.sparkSession.createDataFrame(known, "license string, wanted array<long>, span int, bands int").select(
+        "license", "wanted", F.explode(_minhashes(F.col("wanted"), F.col("span"), F.col("bands"))).alias("band")
     )
-    lookup = known.select("license", "wanted", F.explode(_minhashes(F.col("wanted"), bands)).alias("band"))
-    held = F.size(F.array_intersect("wanted", "window")) / F.size("wanted")
+    held = F.size(F.array_intersect("wanted", "pairs")) / F.size("wanted")
     return (
         windows.join(F.broadcast(lookup), "band")
         .select("doc_id", "license", held.alias("containment"))
@@ -94,8 +114,23 @@ def find_licenses(
     )
 
 
-def _templates(known: DataFrame) -> DataFrame:
-    """Distinct word pairs of each notice."""
-    pairs = known.select("license", word_pairs(F.col("notice")).alias("pairs"))
+_WINDOWS = "array<struct<pairs: array<bigint>, span: int, bands: int>>"
+
+
+def _array(hashes: set[int]) -> Column:
+    return F.array(*[F.lit(h).cast("long") for h in sorted(hashes)])
+
+
+def _marks(wanted: list[int], letters: list[int], least: float) -> list[int]:
+    """So many of a notice's word pairs that a text with the share `least` of all holds one; the longest, as they are rarest."""
+    missing = len(wanted) - math.ceil(least * len(wanted) - 1e-9)
+    return [pair for _, pair in sorted(zip(letters, wanted, strict=True), reverse=True)[: missing + 1]]
+
+
+def _templates(known: DataFrame) -> list:
+    """Each notice's number of word pairs, and the distinct ones with their letters."""
+    pairs = word_pairs(F.col("notice"), lambda a, b: F.struct(F.xxhash64(a, b).alias("pair"), F.length(F.concat(a, b)).alias("letters")))
     # The full stop leaves an empty last word: the last two entries pair with nothing.
-    return pairs.select("license", F.array_distinct(F.slice("pairs", F.lit(1), F.size("pairs") - 2)).alias("wanted"))
+    pairs = known.select("license", pairs.alias("pairs")).withColumn("pairs", F.slice("pairs", F.lit(1), F.size("pairs") - 2))
+    distinct = pairs.select("license", F.size("pairs").alias("length"), F.array_distinct("pairs").alias("pairs"))
+    return distinct.select("license", "length", F.col("pairs.pair").alias("wanted"), F.col("pairs.letters").alias("letters")).collect()

@@ -237,6 +237,14 @@ def test_reserved_rights_are_found(spark):
     assert [(r.doc_id, r.license) for r in found.collect()] == [(1, "All-Rights-Reserved")]
 
 
+def test_notices_that_repeat_word_pairs_are_found_whole(spark):
+    long = " ".join(f"the licensee may {word} the work and the licensee may" for word in prose(84, 60).split())
+    notices = {"long": long, "short": "All rights reserved."}
+    rows = [(at, f"{prose(85, 400 + at)}\n{long}\n{prose(86)} all rights reserved") for at in range(0, 900, 90)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.license, r.containment) for r in found} == {(at, name, 1.0) for at, _ in rows for name in notices}
+
+
 def test_url_verdicts(spark):
     urls = [
         None, "", "no scheme", "http://", "http://COM/x", "http://a.com?x/y", "https://www.example.com/en/1#top", "http://m.example.com/en/2",
