@@ -9,28 +9,16 @@ notice's shingles that a retrieved window holds are then counted exactly.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual one-sentence notices.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1.",
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright to this work.",
-    "All-Rights-Reserved": "All rights reserved.",
-}
+from reelsift.llm.notices import NOTICES
+
+#: Notices of so many word pairs or more are long.
+LONG = 64
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,13 +43,19 @@ def _minhashes(pairs: Column, span: Column, bands: Column) -> Column:
 
 
 def find_licenses(
-    documents: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 1.0, certainty: float = 0.999
+    documents: DataFrame,
+    notices: Mapping[str, str | Sequence[str]] = NOTICES,
+    least: float = 1.0,
+    certainty: float = 0.999,
+    least_of_long: float = 0.9,
 ) -> DataFrame:
-    """doc_id, license and containment for every document and notice it holds.
+    """doc_id, license and containment for every document and licence it states.
 
-    `containment` is the largest share of the notice's word pairs found within
-    one window, at least `least`; a lower limit also finds notices that differ
-    in a word, such as another version of the same licence. Notices are grouped
+    `notices` holds one or more wordings of each licence. `containment` is the
+    largest share of a wording's word pairs found within one window. It is at
+    least `least`; a lower limit also finds notices that differ in a word, such
+    as another version of the same licence. For long wordings it is at least the
+    lower of `least` and `least_of_long`, as names are filled into them. Notices are grouped
     by length, up to the next power of two. A group's windows start a `span`
     apart and are two spans long, where a span is half as long again as the
     group's longest notice, so that words may be filled in. There are enough
@@ -70,16 +64,20 @@ def find_licenses(
     no rows; rows that share a doc_id count as one document. Columns other than
     doc_id and text are not read.
     """
+    wordings = [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    templates = _templates(documents.sparkSession.createDataFrame(wordings, "license string, notice string"))
+    holders = Counter(pair for template in templates for pair in template.wanted)
     groups = defaultdict(list)
-    for template in _templates(documents.sparkSession.createDataFrame(list(notices.items()), "license string, notice string")):
+    for template in templates:
         groups[template.length.bit_length()].append(template)
     known, sizes = [], []
     for group in groups.values():
         span = math.ceil(1.5 * max(t.length for t in group))
         shortest = min(len(t.wanted) for t in group)
-        bands = math.ceil(math.log(1 - certainty) / math.log(1 - least * shortest / (2 * span + shortest)))
-        sizes.append((span, bands, {mark for t in group for mark in _marks(t.wanted, t.letters, least)}))
-        known += [(t.license, t.wanted, span, bands) for t in group]
+        limit = min(least, least_of_long) if group[0].length >= LONG else least
+        bands = math.ceil(math.log(1 - certainty) / math.log(1 - limit * shortest / (2 * span + shortest)))
+        sizes.append((span, bands, {mark for t in group for mark in _marks(t.wanted, t.letters, holders, limit)}))
+        known += [(t.license, t.wanted, limit, span, bands) for t in group]
 
     # A window without any of a group's marks can't hold enough of its notices.
     def windows_of(pairs: Column) -> Column:
@@ -101,14 +99,14 @@ def find_licenses(
         .select("doc_id", "window.*")
         .select("doc_id", "pairs", F.explode(_minhashes(F.col("pairs"), F.col("span"), F.col("bands"))).alias("band"))
     )
-    lookup = documents.sparkSession.createDataFrame(known, "license string, wanted array<long>, span int, bands int").select(
-        "license", "wanted", F.explode(_minhashes(F.col("wanted"), F.col("span"), F.col("bands"))).alias("band")
+    lookup = documents.sparkSession.createDataFrame(known, "license string, wanted array<long>, limit double, span int, bands int").select(
+        "license", "wanted", "limit", F.explode(_minhashes(F.col("wanted"), F.col("span"), F.col("bands"))).alias("band")
     )
     held = F.size(F.array_intersect("wanted", "pairs")) / F.size("wanted")
     return (
         windows.join(F.broadcast(lookup), "band")
+        .where(held >= F.col("limit"))
         .select("doc_id", "license", held.alias("containment"))
-        .where(F.col("containment") >= least)
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"))
     )
@@ -118,13 +116,18 @@ _WINDOWS = "array<struct<pairs: array<bigint>, span: int, bands: int>>"
 
 
 def _array(hashes: set[int]) -> Column:
-    return F.array(*[F.lit(h).cast("long") for h in sorted(hashes)])
+    """A constant array, given as one string because Spark plans a literal for each hash slowly."""
+    return F.split(F.lit(" ".join(map(str, sorted(hashes)))), " ").cast("array<bigint>")
+
 
+def _marks(wanted: list[int], letters: list[int], holders: Mapping[int, int], least: float) -> list[int]:
+    """So many of a notice's word pairs that a text with the share `least` of all holds one.
 
-def _marks(wanted: list[int], letters: list[int], least: float) -> list[int]:
-    """So many of a notice's word pairs that a text with the share `least` of all holds one; the longest, as they are rarest."""
+    Any would do. Pairs that few notices hold, and then long ones, are likely to be rare in other texts.
+    """
     missing = len(wanted) - math.ceil(least * len(wanted) - 1e-9)
-    return [pair for _, pair in sorted(zip(letters, wanted, strict=True), reverse=True)[: missing + 1]]
+    rare = sorted(zip(wanted, letters, strict=True), key=lambda pair: (holders[pair[0]], -pair[1], pair[0]))
+    return [pair for pair, _ in rare[: missing + 1]]
 
 
 def _templates(known: DataFrame) -> list:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm import bpe, labelled, licenses, neardup, neighbours, packing, quality, repetition, toxicity, unigram, url_rules
 from reelsift.llm.bagminhash import signatures
+from reelsift.llm.notices import NOTICES
 from reelsift.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, bucket int"
@@ -245,6 +246,32 @@ def test_notices_that_repeat_word_pairs_are_found_whole(spark):
     assert {(r.doc_id, r.license, r.containment) for r in found} == {(at, name, 1.0) for at, _ in rows for name in notices}
 
 
+def test_usual_licence_texts_and_headers_are_found(spark):
+    mit, bsd = (max(NOTICES[name], key=len) for name in ("MIT", "BSD"))
+    gnu = """This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {}General Public License as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version."""
+    texts = {
+        f"MIT License\n\nCopyright (c) 1999 A. Writer\n{mit}": {"MIT"},
+        bsd.replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE LTD. AND ITS").replace("the copyright holder", "Example Ltd."): {"BSD"},
+        "Licensed under the MIT License": {"MIT"},
+        gnu.format("", "3"): {"GPL-3.0"},
+        gnu.format("", "2"): {"GPL-2.0"},
+        gnu.format("Lesser ", "2.1"): {"LGPL-2.1"},
+        gnu.format("Affero ", "3"): {"AGPL-3.0"},
+        "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to Poems.": {"CC0-1.0"},
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        mit[: len(mit) // 2]: set(),
+        "The work was done under the terms of the contract, version 3 of the plan": set(),
+    }
+    rows = [(at, f"{prose(87, 150 + at)}\n{text}\n{prose(88)}") for at, text in enumerate(texts)]
+    found = {at: set() for at, _ in rows}
+    for row in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[row.doc_id].add(row.license)
+    assert list(found.values()) == list(texts.values())
+
+
 def test_url_verdicts(spark):
     urls = [
         None, "", "no scheme", "http://", "http://COM/x", "http://a.com?x/y", "https://www.example.com/en/1#top", "http://m.example.com/en/2",
