@@ -3,14 +3,16 @@
 A tree of cluster centres is fitted on a bounded sample. Every vector is filed
 under a leaf. A query walks the tree best bin first: a priority queue holds the
 branches seen so far, and the nearest one is opened next. It visits as many
-leaves as a calibration against exact search on the sample found necessary.
+leaves as a calibration against exact search on the sample found necessary, and
+goes on while the next branch isn't clearly farther than the neighbours found.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,13 @@ class Tree:
 
     centres: np.ndarray
     children: list[np.ndarray]
+    k: int = 10
+    #: Sample vectors of each leaf.
+    members: dict[int, np.ndarray] = field(default_factory=dict)
+    #: Leaves that every walk visits.
     visits: int = 1
+    #: A walk ends where the next branch is farther than the k-th neighbour by more than this factor.
+    margin: float = 0.0
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         node = np.zeros(len(vectors), np.int64)
@@ -43,18 +51,34 @@ class Tree:
                 waiting.extend(self.children[at].tolist())
         return node
 
-    def leaves_near(self, query: np.ndarray, visits: int) -> list[int]:
-        """Leaves in the order in which a best-bin-first walk reaches them."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+    def walk(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Leaves in best-bin-first order, each with the next branch's distance over that of the k-th neighbour so far.
+
+        Neighbours are looked for among the sample's vectors, so the true k-th one
+        is no farther. One more than k is asked for, as the query may be in the sample.
+        """
+        queue, near = [(0.0, 0)], np.full(self.k + 1, np.inf)
+        while queue:
             _, node = heapq.heappop(queue)
             below = self.children[node]
-            if not len(below):
-                found.append(node)
+            if len(below):
+                gaps = ((self.centres[below] - query) ** 2).sum(1)
+                for gap, child in zip(gaps.tolist(), below.tolist(), strict=True):
+                    heapq.heappush(queue, (gap, child))
                 continue
-            gaps = ((self.centres[below] - query) ** 2).sum(1)
-            for gap, child in zip(gaps.tolist(), below.tolist(), strict=True):
-                heapq.heappush(queue, (gap, child))
+            if node in self.members:
+                gaps = ((self.members[node] - query) ** 2).sum(1)
+                near = np.partition(np.append(near, gaps), self.k)[: self.k + 1]
+            farthest = float(near[self.k])
+            yield node, (queue[0][0] / farthest) ** 0.5 if queue and farthest else np.inf
+
+    def leaves_near(self, query: np.ndarray) -> list[int]:
+        """Leaves that the query's walk visits."""
+        found = []
+        for leaf, farther in self.walk(query):
+            found.append(leaf)
+            if len(found) >= self.visits and farther > self.margin:
+                break
         return found
 
 
@@ -74,7 +98,11 @@ def _k_means(vectors: np.ndarray, k: int, rng: np.random.Generator, rounds: int
 
 
 def fit_tree(vectors: np.ndarray, branches: int = 16, leaf_rows: int = 64, recall: float = 0.97, k: int = 10) -> Tree:
-    """Split until a leaf holds at most `leaf_rows` sample vectors, then calibrate the number of visits."""
+    """Split until a leaf holds at most `leaf_rows` sample vectors, then calibrate how far walks go.
+
+    `recall` is reached on average by the number of visits alone, and by the
+    margin among the most isolated tenth and hundredth of the vectors too.
+    """
     rng = np.random.default_rng(0)
     centres, children = [np.zeros(vectors.shape[1])], [np.zeros(0, np.int64)]
     waiting = [(0, np.arange(len(vectors)))]
@@ -82,7 +110,8 @@ def fit_tree(vectors: np.ndarray, branches: int = 16, leaf_rows: int = 64, recal
         node, rows = waiting.pop()
         if len(rows) <= leaf_rows:
             continue
-        means, near = _k_means(vectors[rows], min(branches, len(rows)), rng)
+        # No more parts than leave each about half full, or walks would visit many tiny leaves.
+        means, near = _k_means(vectors[rows], min(branches, len(rows), math.ceil(2 * len(rows) / leaf_rows)), rng)
         parts = [rows[near == i] for i in range(len(means))]
         if max(map(len, parts)) == len(rows):
             continue  # equal vectors can't be split
@@ -91,21 +120,58 @@ def fit_tree(vectors: np.ndarray, branches: int = 16, leaf_rows: int = 64, recal
             waiting.append((len(centres), part))
             centres.append(mean)
             children.append(np.zeros(0, np.int64))
-    tree = Tree(np.array(centres), children)
-    leaves = sum(not len(c) for c in children)
+    tree = Tree(np.array(centres), children, k)
     leaf = tree.leaf_of(vectors)
-    needed = []
-    for row in rng.choice(len(vectors), min(300, len(vectors)), replace=False):
-        gaps = ((vectors - vectors[row]) ** 2).sum(1)
-        gaps[row] = np.inf
-        nearest = np.argsort(gaps, kind="stable")[:k]
-        rank = {x: i + 1 for i, x in enumerate(tree.leaves_near(vectors[row], leaves))}
-        needed += [rank[x] for x in leaf[nearest].tolist()]
+    order = np.argsort(leaf, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1):
+        # Only leaves of equal vectors are larger.
+        tree.members[int(leaf[rows[0]])] = vectors[rows[:leaf_rows]].astype(np.float32)
+
+    tried = rng.choice(len(vectors), min(3000, len(vectors)), replace=False)
+    nearest, reach = _exact(vectors, tried, k)
+    ranks, _ = _needed(tree, vectors[tried[:300]], leaf[nearest[:300]])
     # Visits that reach this share of the true neighbours.
-    tree.visits = int(np.quantile(needed, recall, method="higher")) if needed else leaves
+    tree.visits = int(np.quantile(ranks, recall, method="higher")) if ranks.size else sum(not len(c) for c in children)
+    isolated = np.argsort(-reach, kind="stable")[: math.ceil(len(tried) / 10)]
+    _, margins = _needed(tree, vectors[tried[isolated]], leaf[nearest[isolated]])
+    if margins.size:
+        parts = margins, margins[: math.ceil(len(margins) / 10)]
+        tree.margin = max(float(np.quantile(part, recall, method="higher")) for part in parts)
     return tree
 
 
+def _exact(vectors: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k vectors nearest to each of these rows, and the squared distance of the farthest of them."""
+    k = min(k, len(vectors) - 1)
+    squares, nearest, reach = (vectors**2).sum(1), [], []
+    for at in range(0, len(rows), 200):
+        part = rows[at : at + 200]
+        gaps = squares + squares[part, None] - 2 * vectors[part] @ vectors.T
+        gaps[np.arange(len(part)), part] = np.inf
+        near = np.argpartition(gaps, max(k - 1, 0), axis=1)[:, :k]
+        nearest.append(near)
+        reach.append(np.take_along_axis(gaps, near, 1).max(1, initial=0))
+    return np.concatenate(nearest), np.concatenate(reach)
+
+
+def _needed(tree: Tree, queries: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Visits, and the margin beyond `tree.visits`, with which each query's walk reaches each of these leaves."""
+    ranks, margins = np.zeros(leaves.shape, np.int64), np.zeros(leaves.shape)
+    for row, (query, wanted) in enumerate(zip(queries, leaves, strict=True)):
+        missing, margin = set(wanted.tolist()), 0.0
+        if not missing:
+            continue
+        for rank, (leaf, farther) in enumerate(tree.walk(query), 1):
+            if leaf in missing:
+                ranks[row, wanted == leaf], margins[row, wanted == leaf] = rank, margin
+                missing.remove(leaf)
+                if not missing:
+                    break
+            if rank >= tree.visits:
+                margin = max(margin, farther)
+    return ranks, margins
+
+
 def usable(vector: Column) -> Column:
     """Vectors that aren't NULL or zero and hold only finite numbers."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -117,17 +183,17 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _filed(rows: DataFrame, tree: Tree, visits: int | None) -> DataFrame:
+def _filed(rows: DataFrame, tree: Tree, walk: bool) -> DataFrame:
     """Rows with their leaf, or with each of the leaves that a walk visits."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch.column("vector"))
-            if visits is None:
+            if not walk:
                 yield batch.append_column("leaf", pa.array(tree.leaf_of(vectors)))
                 continue
             for at in range(0, len(vectors), 1000):
-                found = [tree.leaves_near(v, visits) for v in vectors[at : at + 1000]]
+                found = [tree.leaves_near(v) for v in vectors[at : at + 1000]]
                 rows = np.repeat(np.arange(at, at + len(found)), [len(f) for f in found])
                 yield batch.take(pa.array(rows)).append_column("leaf", pa.array(np.concatenate(found).astype(np.int64)))
 
@@ -180,8 +246,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
         return vectors.sparkSession.createDataFrame([], schema)
     tree = fit_tree(_matrix(sample.column("vector")), k=k)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    filed = _filed(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector"), tree, None)
-    asked = _filed(asked, tree, tree.visits)
+    filed = _filed(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector"), tree, walk=False)
+    asked = _filed(asked, tree, walk=True)
 
     # The number of leaves is bounded by the sample.
     blocks = [

@@ -224,6 +224,20 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_isolated_vectors_find_their_neighbours(spark):
+    rng = np.random.default_rng(9)
+    groups = np.repeat(rng.normal(size=(190, 16)), 30, axis=0) + rng.normal(size=(5700, 16)) * 0.01
+    vectors = np.concatenate([rng.normal(size=(300, 16)), groups]).astype(np.float32)
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(6000), "embedding": list(vectors)}))
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") < 100).toPandas().groupby("query_id").vec_id.agg(set)
+    exact, hits = vectors.astype(np.float64), 0
+    for query in range(100):
+        gaps = ((exact - exact[query]) ** 2).sum(1)
+        hits += len(found[query] & set(np.argsort(gaps)[1:11].tolist()))
+        assert len(found[query]) == 10
+    assert hits >= 930
+
+
 def test_licenses(spark, documents, empty):
     rows = [(1, f"{prose(80, 300)} released under the  MIT license\n{prose(81)}"), (2, "Licensed under CC BY-NC 4.0"), (3, "released under the sun")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
