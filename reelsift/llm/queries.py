@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import bpe, licenses, neardup, neighbours, packing, quality, repetition, toxicity, unigram, url_rules
+from reelsift.llm import bpe, lexical, licenses, neardup, neighbours, packing, quality, repetition, toxicity, unigram, url_rules
 from reelsift.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def run_repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
 def run_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the address rules let in."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"))
+
+
+def run_lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return lexical.best_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
