@@ -16,14 +16,21 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsift.llm.components import stored
+
 #: Most vectors that the tree is fitted and calibrated on.
 SAMPLE_ROWS = 20_000
-#: Most vectors, and most queries, that one task compares at a time.
+#: Most vectors that one task searches at a time.
+SHELF_ROWS = 32_000
+#: Most queries that one task answers at a time.
 BLOCK_ROWS = 4_000
 
+PAIRS = "query_id long, vec_id long, score double"
+
 
 @dataclass
 class Tree:
@@ -90,8 +97,7 @@ def _k_means(vectors: np.ndarray, k: int, rng: np.random.Generator, rounds: int
     centres = vectors[rng.choice(len(vectors), k, replace=False)]
     for _ in range(rounds):
         near = _nearest(vectors, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, near, vectors)
+        sums = np.stack([vectors[near == i].sum(0) for i in range(k)])
         counts = np.bincount(near, minlength=k)
         centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
     return centres, _nearest(vectors, centres)
@@ -144,8 +150,8 @@ def _exact(vectors: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, n
     """The k vectors nearest to each of these rows, and the squared distance of the farthest of them."""
     k = min(k, len(vectors) - 1)
     squares, nearest, reach = (vectors**2).sum(1), [], []
-    for at in range(0, len(rows), 200):
-        part = rows[at : at + 200]
+    for at in range(0, len(rows), 50):
+        part = rows[at : at + 50]
         gaps = squares + squares[part, None] - 2 * vectors[part] @ vectors.T
         gaps[np.arange(len(part)), part] = np.inf
         near = np.argpartition(gaps, max(k - 1, 0), axis=1)[:, :k]
@@ -183,92 +189,192 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _filed(rows: DataFrame, tree: Tree, walk: bool) -> DataFrame:
-    """Rows with their leaf, or with each of the leaves that a walk visits."""
+def _filed(rows: DataFrame, tree: Tree) -> DataFrame:
+    """Rows with their leaf and their distance from its centre."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch.column("vector"))
-            if not walk:
-                yield batch.append_column("leaf", pa.array(tree.leaf_of(vectors)))
-                continue
-            for at in range(0, len(vectors), 1000):
-                found = [tree.leaves_near(v) for v in vectors[at : at + 1000]]
-                rows = np.repeat(np.arange(at, at + len(found)), [len(f) for f in found])
-                yield batch.take(pa.array(rows)).append_column("leaf", pa.array(np.concatenate(found).astype(np.int64)))
+            leaf = tree.leaf_of(vectors)
+            reach = np.sqrt(((vectors - tree.centres[leaf]) ** 2).sum(1))
+            yield batch.append_column("leaf", pa.array(leaf)).append_column("reach", pa.array(reach))
+
+    return rows.mapInArrow(file, "id long, vector array<float>, leaf long, reach double")
+
+
+def _walked(queries: DataFrame, tree: Tree) -> DataFrame:
+    """Queries with the leaves that their walks visit, in order."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            visits = [tree.leaves_near(v) for v in _matrix(batch.column("vector"))]
+            yield batch.append_column("visits", pa.array(visits, pa.list_(pa.int64())))
+
+    return queries.mapInArrow(walk, "id long, vector array<float>, visits array<long>")
 
-    return rows.mapInArrow(file, "id long, vector array<float>, leaf long")
+
+def _shelves(leaves: list, nodes: int, most: int = SHELF_ROWS) -> np.ndarray:
+    """Put leaves, given as rows with `leaf` and `rows`, on numbered shelves of at most `most` vectors, siblings together.
+
+    A leaf with more vectors has a shelf of its own. Other nodes of the tree get -1.
+    """
+    shelf = np.full(nodes, -1)
+    number, held = 0, 0
+    for row in sorted(leaves, key=lambda r: r.leaf):
+        if held and held + row.rows > most:
+            number, held = number + 1, 0
+        shelf[row.leaf], held = number, held + row.rows
+    return shelf
+
+
+def _stops(walked: DataFrame, centres: np.ndarray, shelf: np.ndarray, radius: np.ndarray, first: bool) -> DataFrame:
+    """One row for each shelf that a query's walk leads to, with the leaves to visit there.
+
+    `first` takes only the shelf of the query's nearest leaf. Otherwise come the
+    others, without leaves whose vectors are all farther away than `limit`, the
+    distance of the query's k-th neighbour so far.
+    """
+
+    def stop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, limits = _matrix(batch.column("vector")), batch.column("limit").to_numpy()
+            rows, shelves, leaves = [], [], []
+            for row, vector in enumerate(vectors):
+                visited = batch.column("visits")[row].values.to_numpy()
+                visited = visited[shelf[visited] >= 0]
+                if not len(visited):
+                    continue
+                nearest = shelf[visited] == shelf[visited[0]]
+                visited = visited[nearest == first]
+                gaps = np.sqrt(((centres[visited] - vector) ** 2).sum(1)) - radius[visited]
+                visited = visited[gaps <= limits[row] * (1 + 1e-9) + 1e-9]
+                for number in np.unique(shelf[visited]).tolist():
+                    rows.append(row)
+                    shelves.append(number)
+                    leaves.append(visited[shelf[visited] == number])
+            columns = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "vector", "limit")]
+            columns += [pa.array(shelves, pa.int64()), pa.array(leaves, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "limit", "shelf", "leaves"])
+
+    return walked.mapInArrow(stop, "id long, vector array<float>, limit double, shelf long, leaves array<long>")
+
+
+def _nearest_pairs(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, best: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and vector that can be among the query's nearest, all within rounding.
+
+    `best` holds each query's smallest squared distances so far and is updated.
+    """
+    centre = vectors.mean(0)
+    vectors, queries = vectors - centre, queries - centre
+    squares, own = (vectors**2).sum(1), (queries**2).sum(1)[:, None]
+    gaps = squares + own - 2 * queries @ vectors.T
+    gaps[query_ids[:, None] == ids] = np.inf
+    k = best.shape[1]
+    best[:] = np.partition(np.concatenate([best, gaps], 1), k - 1, axis=1)[:, :k]
+    rounding = 1e-12 * (squares.max() + own[:, 0])
+    return np.nonzero((gaps <= (best.max(1) + rounding)[:, None]) & (gaps < np.inf))
 
 
 def _compare(k: int):
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        """The k vectors of `left` nearest to each query of `right`."""
-        ids, vectors = left.column("id").to_numpy(), _matrix(left.column("vector")) if len(left) else None
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        """The k vectors of `left` nearest to each query of `right`, none farther than its limit."""
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(left) and len(right):
-            order = np.argsort(ids)
-            ids, vectors = ids[order], vectors[order]
-            squares = (vectors**2).sum(1)
-            for query, vector in zip(right.column("id").to_numpy(), _matrix(right.column("vector")), strict=True):
-                rough = squares - 2 * vectors @ vector
-                rough[ids == query] = np.inf
-                # A few more than k, as the rough distances are rounded.
-                near = np.argsort(rough, kind="stable")[: k + 10]
-                near = near[np.isfinite(rough[near])]
-                exact = np.sqrt(((vectors[near] - vector) ** 2).sum(1))
-                best = np.lexsort((ids[near], exact))[:k]
-                out.append((np.full(len(best), query), ids[near][best], exact[best]))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+            order = np.argsort(left.column("leaf").to_numpy(), kind="stable")
+            leaf, ids = left.column("leaf").to_numpy()[order], left.column("id").to_numpy()[order]
+            vectors, queries = _matrix(left.column("vector"))[order], _matrix(right.column("vector"))
+            query_ids, limits = right.column("id").to_numpy(), right.column("limit").to_numpy()
+            visits = right.column("leaves").combine_chunks()
+            visitor = np.repeat(np.arange(len(visits)), pc.list_value_length(visits).to_numpy())
+            visited = visits.flatten().to_numpy()
+            best = np.repeat((limits**2 * (1 + 1e-12))[:, None], k, 1)
+            bounds = np.append(np.flatnonzero(np.append(True, leaf[1:] != leaf[:-1])), len(leaf))
+            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+                callers = visitor[visited == leaf[start]]
+                step = max(1, (1 << 21) // (end - start))
+                for at in range(0, len(callers), step):
+                    part = callers[at : at + step]
+                    nearest = best[part]
+                    row, column = _nearest_pairs(ids[start:end], vectors[start:end], query_ids[part], queries[part], nearest)
+                    best[part] = nearest
+                    row, column = part[row], column + start
+                    exact = np.sqrt(((vectors[column] - queries[row]) ** 2).sum(1))
+                    out.append((row, ids[column], exact))
+            row, found, exact = (np.concatenate(c) for c in zip(*out, strict=True))
+            order = np.lexsort((found, exact, row))
+            row, found, exact = row[order], found[order], exact[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            keep = (place < k) & (exact <= limits[row])
+            out = [(query_ids[row[keep]], found[keep], exact[keep])]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), out[0], strict=True)))
 
     return compare
 
 
+def _compared(filed: DataFrame, shelves: DataFrame, stops: DataFrame, k: int) -> DataFrame:
+    """Compare queries with the leaves they visit, a bounded number of vectors and queries at a time."""
+    asked = stops.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks"))
+    # One row for each shelf of leaves, whose number is bounded by the sample.
+    sizes = F.broadcast(shelves.groupBy("shelf").agg(F.ceil(F.sum("rows") / SHELF_ROWS).cast("int").alias("blocks")).join(asked, "shelf"))
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one block of its own side and copy it to every block of the other side."""
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        columns = [c for c in side.columns if c != "shelf"]
+        return side.join(sizes, "shelf").select(
+            *columns, "shelf", F.expr(f"pmod(xxhash64(id), {own})").cast("int").alias(own), every.alias(other)
+        )
+
+    keys = ["shelf", "blocks", "query_blocks"]
+    vectors = filed.join(F.broadcast(shelves.select("leaf", "shelf")), "leaf").select("id", "vector", "leaf", "shelf")
+    left, right = spread(vectors, "blocks", "query_blocks"), spread(stops, "query_blocks", "blocks")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compare(k), PAIRS)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     """The k nearest other rows found for each row that `queries` selects, nearest first.
 
     Takes vec_id and embedding; other columns are not read. `score` is the
     Euclidean distance in double precision, and ties go to the smaller vec_id.
     Rows without an id and vectors that are NULL, zero or not finite take no
-    part. A query with fewer than k candidates gets them all if its walk
-    reaches them.
+    part, nor do vectors of another length than most. A query with fewer than k
+    candidates gets them all if its walk reaches them.
 
     Of equal vectors only the k + 1 with the smallest ids can be results, so
-    others are not filed. Vectors and queries of a leaf are compared in blocks
-    of bounded size, however full the leaf is.
+    others are not filed. Each query first searches the leaves around its own.
+    The k-th distance found there limits the rest of its walk: leaves that lie
+    beyond it are skipped, and only nearer vectors are sent back.
     """
+    spark = vectors.sparkSession
+    schema = "query_id long, rank int, vec_id long, score double"
     taking_part = vectors.where("vec_id IS NOT NULL").where(usable(F.col("embedding")))
+    usual = taking_part.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    if usual is None:
+        return spark.createDataFrame([], schema)
+    taking_part = taking_part.where(F.size("embedding") == usual.size)
     columns = F.col("vec_id").alias("id"), F.col("embedding").cast("array<float>").alias("vector")
-    rows, asked = taking_part.select(*columns), taking_part.where(queries).select(*columns)
-    schema = "query_id long, rank int, vec_id long, score double"
+    rows = taking_part.select(*columns)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    if not len(sample):
-        return vectors.sparkSession.createDataFrame([], schema)
     tree = fit_tree(_matrix(sample.column("vector")), k=k)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    filed = _filed(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector"), tree, walk=False)
-    asked = _filed(asked, tree, walk=True)
-
-    # The number of leaves is bounded by the sample.
-    blocks = [
-        side.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-        for side, name in ((filed, "blocks"), (asked, "query_blocks"))
-    ]
-    sizes = F.broadcast(blocks[0].join(blocks[1], "leaf"))
-
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row in one block of its own side and copy it to every block of the other side."""
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return side.join(sizes, "leaf").select(
-            "id", "vector", "leaf", F.expr(f"pmod(xxhash64(id), {own})").cast("int").alias(own), every.alias(other)
-        )
-
-    keys = ["leaf", "blocks", "query_blocks"]
-    found = (
-        spread(filed, "blocks", "query_blocks")
-        .groupBy(*keys)
-        .cogroup(spread(asked, "query_blocks", "blocks").groupBy(*keys))
-        .applyInArrow(_compare(k), "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    filed = stored(_filed(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector"), tree), "filed-vectors")
+
+    # At most one row for each leaf of the tree, whose number is bounded by the sample.
+    leaves = filed.groupBy("leaf").agg(F.count("*").alias("rows"), F.max("reach").alias("radius")).collect()
+    shelf, radius = _shelves(leaves, len(tree.centres)), np.zeros(len(tree.centres))
+    for row in leaves:
+        radius[row.leaf] = row.radius
+    shelves = spark.createDataFrame([(r.leaf, int(shelf[r.leaf]), r.rows) for r in leaves], "leaf long, shelf long, rows long")
+
+    asked = stored(_walked(taking_part.where(queries).select(*columns), tree), "walks")
+    everywhere = F.lit(float("inf"))
+    start = _stops(asked.withColumn("limit", everywhere), tree.centres, shelf, radius, first=True)
+    near = stored(_compared(filed, shelves, start, k), "near-vectors")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    reached = near.distinct().withColumn("place", place).where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").alias("limit"))
+    limited = asked.join(reached, "id", "left").withColumn("limit", F.coalesce("limit", everywhere))
+    beyond = _compared(filed, shelves, _stops(limited, tree.centres, shelf, radius, first=False), k)
+    found = near.union(beyond).distinct().withColumn("rank", place)
+    return found.select("query_id", "rank", "vec_id", "score").where(F.col("rank") <= k)

@@ -209,7 +209,7 @@ def test_neighbours(spark):
     vectors = rng.normal(size=(600, 8)).astype(np.float32)
     vectors[100:300] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(1000, None), (1100, [0.0] * 8), (1200, [float("nan")] * 8), (1300, [None] * 8), (None, [1.0] * 8)]
+    odd = [(1000, None), (1100, [0.0] * 8), (1200, [float("nan")] * 8), (1300, [None] * 8), (None, [1.0] * 8), (1400, [1.0] * 5), (1500, [])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 100 == 0).toPandas()
     assert set(found.query_id) == {0, 100, 200, 300, 400, 500}
@@ -224,6 +224,16 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_near_ties_far_from_the_origin_keep_their_order(spark):
+    rng = np.random.default_rng(5)
+    vectors = (1000 + rng.integers(0, 3, size=(3000, 6)) * 2.0**-10).astype(np.float32)
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "embedding": list(vectors)}))
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") < 40).toPandas().sort_values("rank").groupby("query_id").score.agg(list)
+    exact = vectors.astype(np.float64)
+    scores = [np.sort(np.sqrt(((np.delete(exact, q, 0) - exact[q]) ** 2).sum(1)))[:10].tolist() for q in range(40)]
+    assert sum(found[q] == scores[q] for q in range(40)) >= 36
+
+
 def test_isolated_vectors_find_their_neighbours(spark):
     rng = np.random.default_rng(9)
     groups = np.repeat(rng.normal(size=(190, 16)), 30, axis=0) + rng.normal(size=(5700, 16)) * 0.01
