@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.functions.parsing import lenient_int
 from reelsift.operators.crawls import dedupe_fetches, fetch_gaps, latest_fetch, rating_count_daily, status_daily
 from reelsift.plans import duckdb_sql as sql
 from reelsift.plans.catalogue import valid_movies, valid_movies_sql
@@ -256,3 +257,40 @@ CRAWL_FRESHNESS_SQL = f"""WITH {valid_movies_sql(['title'])}, last AS (
   SELECT movie_id, max(crawled_at) AS at FROM movie_crawls WHERE http_status = 200 GROUP BY movie_id)
 SELECT v.movie_id, (epoch_us((SELECT max(crawled_at) FROM movie_crawls)) - epoch_us(l.at)) / 3600000000.0 AS hours_since_crawl
 FROM valid v LEFT JOIN last l ON v.movie_id = l.movie_id"""
+
+
+def catalogue_differences(movies: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Films to add to the catalogue and films to remove, going by the crawled site.
+
+    A film's deciding fetch is the last one that found its page or found it gone
+    (status 200 or 404).  A page that is there for a film not in ``movies`` gives
+    ``add``, a missing page for a listed film ``remove``; films on which both
+    agree give no row.  The deciding fetch is a partial aggregate, so a film with
+    most of the log costs one row per partition, and both sides of the join hold
+    one row per film.
+    """
+    fetch = F.struct("crawled_at", "title", "http_status")
+    deciding = (
+        crawls.where(F.col("http_status").isin(200, 404))
+        .groupBy("movie_id")
+        .agg(F.max_by(fetch, F.struct("crawled_at", "crawl_id")).alias("fetch"))
+    )
+    listed = movies.select(lenient_int("movie_id").cast("long").alias("movie_id"), F.lit(True).alias("listed"))
+    joined = deciding.join(listed.where("movie_id IS NOT NULL").distinct(), "movie_id", "left")
+    found = F.col("fetch.http_status") == 200
+    action = F.when(found & F.col("listed").isNull(), "add").when(~found & F.col("listed"), "remove")
+    return joined.select("movie_id", action.alias("action"), "fetch.crawled_at", "fetch.title").where("action IS NOT NULL")
+
+
+def run_catalogue_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films on which the catalogue and the crawled site disagree, and what to do about each."""
+    return catalogue_differences(read_table(spark, tables_dir, "movies").select("movie_id"), _crawls(spark, tables_dir))
+
+
+CATALOGUE_RECONCILE_SQL = f"""WITH listed AS (SELECT DISTINCT {sql.lenient_int('movie_id')} AS movie_id FROM movies),
+deciding AS (
+  SELECT movie_id, crawled_at, title, http_status FROM movie_crawls WHERE http_status IN (200, 404)
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY crawled_at DESC, crawl_id DESC) = 1)
+SELECT movie_id, CASE http_status WHEN 200 THEN 'add' ELSE 'remove' END AS action, crawled_at, title
+FROM deciding d
+WHERE (http_status = 200) <> EXISTS (SELECT 1 FROM listed l WHERE l.movie_id = d.movie_id)"""

@@ -2,10 +2,12 @@
 
 * :func:`analysis_job` validates the catalogue once, stores the valid rows in
   the shared checkpoint folder and builds every analysis report from them.
-* :func:`benchmark_job` is the timed genre query, collected to the caller.
+* :func:`benchmark_job` is the genre query of the benchmark, and
+  :func:`timed_benchmark` runs it with a clock around reading and collecting.
 * :func:`cleaning_job` cleans the catalogue, profiles it before and after and
   writes the cleaned table.
-* :func:`scan_exports` reads export folders into all-text rows, and
+* :func:`scan_exports` reads export folders into all-text rows,
+  :func:`combine_feeds` keeps every column of feeds that differ in layout, and
   :func:`quarantine_malformed` keeps records with a wrong field count apart.
 
 CSV files with quoted line breaks cannot be split, so these jobs read one
@@ -19,7 +21,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.plans.catalogue import (
@@ -36,14 +38,28 @@ from reelsift.plans.catalogue import (
 )
 from reelsift.plans.cleaning import CleaningReport, write_cleaned
 from reelsift.scratch import new_folder
-from reelsift.sources.csvfiles import MOVIE_COLUMNS, malformed_records, read_csv
+from reelsift.sources.csvfiles import MOVIE_COLUMNS, malformed_records, name_under, read_csv
 
 
 def scan_exports(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """All-text catalogue rows of every export file under ``path``, columns
     bound by header name; a column missing from the header reads as NULL."""
-    raw = read_csv(spark, path, multi_line=True, null_value=null_value)
-    return raw.select(*[F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in MOVIE_COLUMNS])
+    return read_csv(spark, path, MOVIE_COLUMNS, null_value)
+
+
+#: Columns that some daily feeds have besides those of the catalogue.
+FEED_COLUMNS = [*MOVIE_COLUMNS, "duration", "languages"]
+
+
+def combine_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """All records of daily feeds whose files differ in columns and their order.
+
+    Every file under ``path`` counts, whatever its name.  ``file_name`` is its
+    place below ``path``; each value stands under the name that its own file's
+    header gives it.  Nothing is typed, trimmed or deduplicated.
+    """
+    records = read_csv(spark, path, FEED_COLUMNS, with_file_name=True)
+    return records.select(name_under(F.col("source_file"), path).alias("file_name"), *FEED_COLUMNS)
 
 
 @dataclass
@@ -146,12 +162,17 @@ def benchmark_job(spark: SparkSession, path: str, null_value: str | None = None)
     return genre_stats_unrounded(benchmark_base(scan_exports(spark, path, null_value)))
 
 
-def timed_benchmark(spark: SparkSession, path: str, null_value: str | None = None) -> tuple[list[Row], float]:
-    """Run the benchmark query from the CSV read to the collected rows and
-    return the rows with the seconds it took."""
+def timed_benchmark(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Run the benchmark query and return its rows with ``elapsed_seconds``.
+
+    The span runs from the start of reading the files until the caller holds
+    all (at most ten) result rows, and is the same on every row.
+    """
     start = time.perf_counter()
-    rows = benchmark_job(spark, path, null_value).collect()
-    return rows, time.perf_counter() - start
+    job = benchmark_job(spark, path, null_value)
+    rows = job.collect()
+    seconds = time.perf_counter() - start
+    return spark.createDataFrame([(*row, seconds) for row in rows], job.schema.add("elapsed_seconds", "double"))
 
 
 def cleaning_job(
@@ -160,15 +181,17 @@ def cleaning_job(
     """Clean CSV exports into a table at ``out_path``.  Columns are bound by
     header name and columns unknown to the catalogue pass through.  The typed
     rows are stored once under the checkpoint folder first."""
-    raw = read_csv(spark, path, multi_line=True, null_value=null_value)
-    missing = [F.lit(None).cast("string").alias(c) for c in MOVIE_COLUMNS if c not in raw.columns]
-    raw = raw.select("*", *missing) if missing else raw
+    raw = read_csv(spark, path, MOVIE_COLUMNS, null_value, others="_others")
     # The typed rows feed several passes (fill values, cleaning, profiles);
     # storing them once in the checkpoint folder parses the CSV only once and
     # lets each pass read just its columns.
     stored = new_folder(spark, "typed-exports")
     typed_movies(raw, keep_unknown=True).write.parquet(stored)
-    return write_cleaned(spark, spark.read.parquet(stored), out_path, rel_err)
+    typed = spark.read.parquet(stored)
+    # One row for each column name that is unknown to the catalogue.
+    unknown = [r.name for r in typed.select(F.explode(F.map_keys("_others")).alias("name")).distinct().orderBy("name").collect()]
+    typed = typed.select(*MOVIE_COLUMNS, *(F.col("_others")[name].alias(name) for name in unknown))
+    return write_cleaned(spark, typed, out_path, rel_err)
 
 
 def quarantine_malformed(files: DataFrame, out_path: str | None = None) -> DataFrame:

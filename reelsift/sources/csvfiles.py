@@ -11,13 +11,18 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from typing import TypeVar
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import MapType, StringType, StructField, StructType
+
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 # The eleven catalogue columns, in export order.
 MOVIE_COLUMNS = [
@@ -40,77 +45,138 @@ def plain_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def name_under(path: Column, root: str) -> Column:
+    """The part of a file's path after the ``root`` folder."""
+    place = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
+    return F.regexp_extract(path, "^.*?" + re.escape(place) + "/+(.*)$", 1)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    multi_line: bool = True,
+    columns: Sequence[str] | None = None,
     null_value: str | None = None,
     with_file_name: bool = False,
+    others: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder into all-text columns named by the header.
+    """Read a CSV file or folder into all-text columns named by the headers.
 
-    Every file's own header names its columns: files with equal headers are
-    read together and the parts combined by column name.  A column that a
-    file lacks is NULL in its records.  An
-    empty field reads as NULL unless ``null_value`` names another marker,
+    Every file's own header names its columns, in any order.  ``columns`` are
+    those to return; a column that a file lacks is NULL in its records, and
+    columns not asked for are dropped or, if ``others`` gives a name, returned
+    in a map of that name.  Without ``columns`` the headers are looked up
+    first, which takes another pass over the files.
+
+    An empty field reads as NULL unless ``null_value`` names another marker,
     in which case empty fields stay empty strings.  Short records are padded
     with NULL and extra fields dropped.  ``with_file_name`` adds the path of
-    the file each record came from.
+    the file each record came from as ``source_file``.
     """
+    records = csv_options(spark.read, null_value).csv(path)
+    if columns is None:
+        columns = header_names(records)
+    records = bind_headers(records, columns, others)
+    return records if with_file_name else records.drop("source_file")
+
+
+#: Most columns that a file may have.
+MAX_COLUMNS = 64
+
+
+def csv_options(reader: Reader, null_value: str | None = None) -> Reader:
+    """Set up a batch or stream reader to give records by position, header lines included."""
     reader = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
+        reader.schema(StructType([StructField(f"_{i}", StringType()) for i in range(MAX_COLUMNS + 1)]))
+        .option("header", False)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
         .option("recursiveFileLookup", True)
     )
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    headers = files_by_header(spark, path)
-    if len(headers) > 1:
-        # Headers are equal within a part, so its columns can be bound by position.
-        reader = reader.option("enforceSchema", True)
-        parts = [_named_csv(reader.schema(_text_columns(header)), files, with_file_name) for header, files in headers]
-        return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
-    return _named_csv(reader, path, with_file_name)
+    return reader if null_value is None else reader.option("nullValue", null_value)
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Every first line of files under ``path`` with these files' paths, as patterns that match one file each.
+def _headers(batch: pa.RecordBatch, last: str | None) -> Iterator[tuple[int, int, str, list[str] | None]]:
+    """Stretches of records of one file: first and last row, the file, and its column names where it begins.
 
-    Only first lines and file names reach the driver, which lists the files anyway.
+    Spark reads a multi-line file from its start in one task, so a file's first
+    record is its header.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(path).where("trim(value) <> ''")
-    lines = lines.select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    firsts = lines.groupBy("file").agg(F.min_by("value", F.struct("start", "line")).alias("header"))
-    header = F.ltrim(F.col("header"), F.lit("\ufeff"))
-    groups = firsts.groupBy(header.alias("header")).agg(F.sort_array(F.collect_list(plain_path(F.col("file")))).alias("files"))
-    return [(g.header, [re.sub(r"([\\*?\[\]{}])", r"\\\1", f) for f in g.files]) for g in groups.orderBy(F.col("files")[0]).collect()]
-
-
-def _text_columns(header: str) -> StructType:
-    names = next(csv.reader([header]))
-    return StructType([StructField(name or f"_c{i}", StringType()) for i, name in enumerate(names)])
-
-
-def _named_csv(reader: DataFrameReader, path: str | list[str], with_file_name: bool) -> DataFrame:
-    df = reader.csv(path)
-    # A byte-order mark in the first header would end up in the first name.
-    renamed = {c: c.lstrip("\ufeff") for c in df.columns if c.startswith("\ufeff")}
-    if renamed:
-        df = df.withColumnsRenamed(renamed)
-    if with_file_name:
-        df = df.withColumn("source_file", plain_path(F.col("_metadata.file_path")))
-    return df
+    files = batch.column("source_file")
+    runs = pc.run_end_encode(files)
+    start = 0
+    for end, file in zip(runs.run_ends.to_pylist(), runs.values.to_pylist(), strict=True):
+        if file == last:
+            yield start, end, file, None
+        else:
+            names = [column[start].as_py() for column in batch.columns[:-1]]
+            if names[-1] is not None:
+                raise ValueError(f"{file} has more than {MAX_COLUMNS} columns")
+            names[0] = names[0] and names[0].lstrip("\ufeff").strip('"')
+            yield start + 1, end, file, [n or f"_c{i}" for i, n in enumerate(names)]
+        start, last = end, file
+
+
+def _with_file(records: DataFrame) -> DataFrame:
+    return records.select("*", F.col("_metadata.file_path").alias("source_file"))
+
+
+def header_names(records: DataFrame) -> list[str]:
+    """Every column that some file under ``records`` has, in the order of the first such file."""
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            for _, _, last, header in _headers(batch, last):
+                if header is not None:
+                    used = [i for i, name in enumerate(header) if name != f"_c{i}"]
+                    yield pa.record_batch({"file": [last], "names": pa.array([header[: max(used, default=-1) + 1]], pa.list_(pa.string()))})
+
+    found = _with_file(records).mapInArrow(names, "file string, names array<string>").groupBy("names").agg(F.min("file").alias("file"))
+    # One row for each kind of header.
+    return list(dict.fromkeys(name for row in found.orderBy("file").collect() for name in row.names))
+
+
+def bind_headers(records: DataFrame, columns: Sequence[str], others: str | None = None) -> DataFrame:
+    """Give positional CSV records the column names of their own file's header.
+
+    ``records`` come from a reader set up by :func:`csv_options`, in batch or as
+    a stream.  The files are read once: columns are put in place as the records
+    pass, a whole batch of a file at a time.
+    """
+    wanted = list(columns)
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, header = None, []
+        for batch in batches:
+            parts = []
+            for start, end, last, fresh in _headers(batch, last):
+                header = fresh or header
+                part = batch.slice(start, end - start)
+                columns = [part.column(header.index(c)) if c in header else pa.nulls(len(part), pa.string()) for c in wanted]
+                if others is not None:
+                    rest = [i for i, c in enumerate(header) if c not in wanted and c != f"_c{i}"]
+                    columns.append(_maps([header[i] for i in rest], [part.column(i) for i in rest], len(part)))
+                parts.append([*columns, part.column("source_file")])
+            names = [*wanted, *([] if others is None else [others]), "source_file"]
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*parts, strict=True)], names)
+
+    schema = StructType([StructField(c, StringType()) for c in wanted])
+    if others is not None:
+        schema.add(others, MapType(StringType(), StringType()))
+    bound = _with_file(records).mapInArrow(bind, schema.add("source_file", StringType()))
+    return bound.withColumn("source_file", plain_path(F.col("source_file")))
+
+
+def _maps(names: list[str], columns: list[pa.Array], rows: int) -> pa.MapArray:
+    """One map for each row from these columns' names to their values."""
+    offsets = pa.array([len(names) * i for i in range(rows + 1)], pa.int32())
+    if not names:
+        return pa.MapArray.from_arrays(offsets, pa.array([], pa.string()), pa.array([], pa.string()))
+    by_row = pa.array([c * rows + r for r in range(rows) for c in range(len(names))], pa.int64())
+    return pa.MapArray.from_arrays(offsets, pa.array(names * rows, pa.string()), pa.concat_arrays(columns).take(by_row))
 
 
 def read_whole_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
