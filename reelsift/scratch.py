@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +27,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "reelsift", f"{label}-{uuid.uuid4().hex}")
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows under the checkpoint folder and read them back, so that nothing before them runs again."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
