@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,57 +43,20 @@ def approx_distinct_words(df: DataFrame, text_col: str, rsd: float = 0.01) -> Da
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with ``counters`` counters.
-
-    The partition's words are counted exactly with Arrow's C++ kernels (no
-    Python object per word), then every count is lowered by the
-    (counters + 1)-th largest count and non-positive ones are dropped, which
-    is the summary Misra-Gries would keep.  Each kept estimate is below the
-    true count by at most n / (counters + 1), n being the partition's number
-    of words.
-    """
-
-    def compact(tables: list) -> "pa.Table":
-        merged = pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")])
-        return merged.select(["word", "n_sum"]).rename_columns(["word", "n"])
-
-    def summarise(batches: Iterator["pa.RecordBatch"]) -> Iterator["pa.RecordBatch"]:
-        total = 0
-        pending: list = []
-        for batch in batches:
-            words = batch.column(0)
-            total += len(words) - words.null_count
-            counted = pc.value_counts(words)
-            pending.append(pa.table({"word": counted.field("values"), "n": counted.field("counts")}))
-            if len(pending) >= 64:
-                pending = [compact(pending)]
-        if total == 0:
-            return
-        counts = compact(pending)
-        if counts.num_rows > counters:
-            ranked = pc.sort_indices(counts, sort_keys=[("n", "descending")])
-            cut = counts["n"].take(ranked.slice(counters, 1))[0]
-            counts = counts.filter(pc.greater(counts["n"], cut))
-            counts = pa.table({"word": counts["word"], "n": pc.subtract(counts["n"], cut)})
-        yield from counts.cast(pa.schema([("word", pa.string()), ("n", pa.int64())])).to_batches()
-
-    return summarise
-
-
 def heavy_hitters(words: DataFrame, support: float = 0.005, error: float = 0.001) -> DataFrame:
     """Frequent words with approximate counts, from a ``word`` column.
 
-    Returns every word occurring at least ``support * N`` times, none below
-    ``support / 2 * N``, each with a count at most ``error / 2 * N`` below the
-    truth, where N is the number of words.  Each partition sends a bounded
-    Misra-Gries summary instead of all its distinct words; N is a plain count
-    of the words, entering the filter as a scalar subquery, so the summaries
-    are computed once.
+    Returns every word occurring at least ``support * N`` times and none below
+    ``support / 2 * N``, each with a count within ``error * N`` of the truth,
+    where N is the number of words.  ``error`` must be at most half the support.
+
+    Spark's frequent-items aggregate keeps a bounded number of counters per
+    partition and merges them.  With m counters an estimate is off by at most
+    3.5 / m of N (and a sketch keeps at least as many as it is asked for).
     """
-    counters = int(math.ceil(2.0 / error))
-    summaries = words.select("word").mapInArrow(_misra_gries(counters), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    total = words.agg(F.count(F.lit(1)).alias("total")).scalar()
-    threshold = (support - error / 2.0) * total
-    return merged.where(F.col("n") >= threshold).select("word", F.col("n").alias("word_count"))
+    counters = int(math.ceil(3.5 / (error / 2)))
+    # No more words than this can reach the lower limit.
+    most = int(math.ceil(1 / (support / 2))) + 1
+    found = words.agg(F.expr(f"approx_top_k(word, {most}, {max(counters, most)})").alias("top"), F.count("word").alias("total"))
+    each = found.select("total", F.inline("top"))
+    return each.where(F.col("count") >= (support - error / 2) * F.col("total")).select(F.col("item").alias("word"), F.col("count").alias("word_count"))

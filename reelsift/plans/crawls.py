@@ -3,17 +3,15 @@ and hourly counts, fetch gaps, and merging fresh figures into the catalogue."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.parsing import lenient_int
 from reelsift.operators.crawls import dedupe_fetches, fetch_gaps, latest_fetch, rating_count_daily, status_daily
 from reelsift.plans import duckdb_sql as sql
 from reelsift.plans.catalogue import valid_movies, valid_movies_sql
-from reelsift.scratch import new_folder
+from reelsift.scratch import new_folder, stored
+from reelsift.sources.bucketed import bucket_of, newest_commit, read_buckets, write_buckets
 from reelsift.sources.tables import read_table
 
 
@@ -121,61 +119,38 @@ def merge_latest_figures(catalogue: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.select(*catalogue.columns)
 
 
-COMMIT_SCHEMA = "version int, folder string"
-
-
-def newest_commit(spark: SparkSession, table_path: str) -> Row | None:
-    """The last completed version stored under ``table_path`` with the folder
-    of its rows, or None when there is none."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_path}/commits")
-    except AnalysisException:
-        # Nothing has been stored yet.
-        return None
-    return commits.orderBy(F.desc("version"), "folder").first()
-
-
-def newest_version(spark: SparkSession, table_path: str) -> int | None:
-    """Number of the last completed version, or None when there is none."""
-    commit = newest_commit(spark, table_path)
-    return commit.version if commit else None
-
-
-def read_catalogue(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current catalogue stored as versions under ``table_path``."""
-    commit = newest_commit(spark, table_path)
-    if commit is None:
-        raise ValueError(f"no catalogue is stored under {table_path}")
-    return spark.read.parquet(f"{table_path}/{commit.folder}")
-
+#: Parts of a stored catalogue that are rewritten by themselves.
+CATALOGUE_BUCKETS = 32
 
-def store_catalogue(df: DataFrame, table_path: str) -> DataFrame:
-    """Store ``df`` as the next version under ``table_path`` and return it.
 
-    Every attempt writes a folder of its own. A version exists once its commit,
-    a single small file, is in place, so a half-written one is never read.
-    """
-    spark = df.sparkSession
-    newest = newest_version(spark, table_path)
-    version = 0 if newest is None else newest + 1
-    folder = f"rows-{version}-{uuid.uuid4().hex}"
-    df.write.parquet(f"{table_path}/{folder}")
-    commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
-    commit.coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
-    return read_catalogue(spark, table_path)
+def store_catalogue(df: DataFrame, table_path: str, buckets: int = CATALOGUE_BUCKETS) -> DataFrame:
+    """Store ``df`` as the catalogue under ``table_path``, in buckets by movie id, and return it."""
+    return write_buckets(df, table_path, "movie_id", buckets)
 
 
 def upsert_catalogue(spark: SparkSession, table_path: str, crawls: DataFrame) -> DataFrame:
     """Update the stored catalogue by movie id with the latest figures of
     ``crawls`` and return the updated table.
 
-    The table is a folder of numbered versions: the merge reads the newest
-    and writes the next, so no file is replaced or removed, readers of the
-    previous version are never disturbed, and a failed merge leaves the
-    table as it was.  Merging the same crawls again stores identical rows.
+    Only the figures are read to find the buckets with a film that changes; only
+    these buckets are read whole and written anew.  Merging the same crawls again
+    changes no film and so writes nothing.
     """
-    current = read_catalogue(spark, table_path)
-    return store_catalogue(merge_latest_figures(current, latest_fetch(crawls)), table_path)
+    latest = stored(latest_fetch(crawls), "latest-fetches")
+    current = read_buckets(spark, table_path)
+    commit = newest_commit(spark, table_path)
+    if "last_crawled_at" not in current.columns:
+        current = current.withColumn("last_crawled_at", F.lit(None).cast("timestamp"))
+    figures = ["rating_score", "rating_count", "collect_count", "last_crawled_at"]
+    before = current.select("movie_id", *figures, F.struct(*figures).alias("before"))
+    after = merge_latest_figures(before, latest)
+    changed = after.where(~F.col("before").eqNullSafe(F.struct(*figures)))
+    # At most one row for each bucket.
+    touched = [r[0] for r in changed.select(bucket_of("movie_id", commit.buckets)).distinct().collect()]
+    if not touched:
+        return current
+    merged = merge_latest_figures(read_buckets(spark, table_path, touched), latest)
+    return write_buckets(merged, table_path, "movie_id", commit.buckets, touched)
 
 
 def run_catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.crawls import latest_fetch
 from reelsift.scratch import new_folder
-from reelsift.streaming.keyed import committed_rows, epoch_writer, read_keyed, run_to_end, table_stream
+from reelsift.streaming.keyed import epoch_writer, read_keyed, run_to_end, table_stream
 
 
 def latest_ratings_query(crawls: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -36,9 +36,10 @@ def hourly_fetches_query(crawls: DataFrame, table_path: str, checkpoint: str) ->
     """Append each fetch's id, movie, time and status to a table as records stream in.
 
     The stream keeps no state, so a record counts however late it arrives.
+    Spark's Parquet sink commits each batch once.
     """
     fetches = crawls.select("crawl_id", "movie_id", "crawled_at", "http_status")
-    run_to_end(fetches.writeStream.outputMode("append").foreachBatch(epoch_writer(table_path)), checkpoint)
+    run_to_end(fetches.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint)
 
 
 def hourly_totals(fetches: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def run_stream_crawl_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_folder(spark, "stream-crawl-hourly")
     table, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     hourly_fetches_query(table_stream(spark, tables_dir, "movie_crawls"), table, checkpoint)
-    return hourly_totals(committed_rows(spark, table))
+    return hourly_totals(spark.read.parquet(table))
 
 
 STREAM_CRAWL_HOURLY_SQL = """WITH f AS (SELECT DISTINCT crawl_id, movie_id, crawled_at, http_status FROM movie_crawls)

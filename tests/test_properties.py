@@ -192,7 +192,8 @@ def test_latest_fetch_ignores_late_and_repeated_records(spark):
 
 def test_upsert_is_idempotent_and_ignores_older_logs(spark, tmp_path):
     # Made-up catalogue and crawl logs: the second log is older than the first.
-    from reelsift.plans.crawls import newest_version, store_catalogue, upsert_catalogue
+    from reelsift.plans.crawls import store_catalogue, upsert_catalogue
+    from reelsift.sources.bucketed import newest_version
 
     table = str(tmp_path / "catalogue")
     store_catalogue(
@@ -218,7 +219,29 @@ def test_upsert_is_idempotent_and_ignores_older_logs(spark, tmp_path):
     ]
     assert sorted(tuple(r) for r in upsert_catalogue(spark, table, newer).collect()) == first
     assert sorted(tuple(r) for r in upsert_catalogue(spark, table, older).collect()) == first
-    assert newest_version(spark, table) == 3
+    # Only the first merge changed anything, so only it wrote a version.
+    assert newest_version(spark, table) == 1
+
+
+def test_upsert_rewrites_only_the_buckets_it_changes(spark, tmp_path):
+    from reelsift.plans.crawls import store_catalogue, upsert_catalogue
+
+    table = tmp_path / "catalogue"
+    films = spark.range(2000).selectExpr("int(id) AS movie_id", "'t' AS title", "7D AS rating_score", "1 AS rating_count", "1 AS collect_count")
+    store_catalogue(films, str(table), buckets=100)
+
+    def written() -> int:
+        return sum(f.stat().st_size for f in table.glob("rows-*/**/*.parquet"))
+
+    whole = written()
+    fetch = [(1, 5, datetime(2026, 6, 5), 200, "t", "8", "2", "2")]
+    schema = "crawl_id long, movie_id long, crawled_at timestamp, http_status int, title string, rating_score string, rating_count string, collect_count string"
+    merged = upsert_catalogue(spark, str(table), spark.createDataFrame(fetch, schema))
+    assert written() - whole < whole / 40
+    assert merged.count() == 2000 and merged.where("rating_score = 8").count() == 1
+    after = written()
+    assert upsert_catalogue(spark, str(table), spark.createDataFrame(fetch, schema)).where("rating_score = 8").count() == 1
+    assert written() == after
 
 
 def test_genre_medians_meet_rank_bound(spark):
@@ -249,14 +272,16 @@ def test_genre_medians_meet_rank_bound(spark):
 
 
 def test_failed_catalogue_write_is_never_read(spark, tmp_path):
-    from reelsift.plans.crawls import newest_version, read_catalogue, store_catalogue
+    from reelsift.sources.bucketed import newest_version, read_buckets, write_buckets
 
     table = str(tmp_path / "catalogue")
-    store_catalogue(spark.range(3), table)
+    write_buckets(spark.range(3), table, "id", 4)
     # The second partition fails after the first has been written.
     broken = spark.range(0, 10, 1, 2).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
     with pytest.raises(Exception, match="stop"):
-        store_catalogue(broken, table)
-    assert newest_version(spark, table) == 0 and read_catalogue(spark, table).count() == 3
-    store_catalogue(spark.range(5), table)
-    assert newest_version(spark, table) == 1 and read_catalogue(spark, table).count() == 5
+        write_buckets(broken, table, "id", 4)
+    assert newest_version(spark, table) == 0 and read_buckets(spark, table).count() == 3
+    write_buckets(spark.range(5), table, "id", 4)
+    assert newest_version(spark, table) == 1 and read_buckets(spark, table).count() == 5
+    write_buckets(spark.range(0), table, "id", 4)
+    assert newest_version(spark, table) == 2 and read_buckets(spark, table).count() == 0
