@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.components import unused_name
+
 TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -91,14 +93,6 @@ LAYOUTS = {
 }
 
 
-def _unused(frame: DataFrame, name: str) -> str:
-    """A column name that `frame` doesn't have."""
-    taken = {c.lower() for c in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def _digest(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
 
@@ -121,7 +115,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: dict[st
     """
     known = sorted({p for layout in layouts.values() for part in layout.paths() for p in part})
     found = [F.when(F.try_variant_get(F.col(record), f"$.{p}", "variant").isNotNull(), F.lit(p)) for p in known]
-    name, turns, fingerprint = F.lit(None).cast("string"), F.lit(None).cast(TURNS), _unused(records, "fingerprint")
+    name, turns, fingerprint = F.lit(None).cast("string"), F.lit(None).cast(TURNS), unused_name(records, "fingerprint")
     for key, layout in layouts.items():
         name = F.when(F.col(fingerprint).isin(fingerprints(layout)), key).otherwise(name)
         turns = F.when(F.col("layout") == key, layout.turns(F.col(record))).otherwise(turns)
@@ -170,7 +164,7 @@ def format_chats(chats: DataFrame) -> DataFrame:
     A chat is one row, so it must fit in a task's memory. Columns of these two
     names are replaced.
     """
-    pieces, lengths = _unused(chats, "pieces"), _unused(chats, "lengths")
+    pieces, lengths = unused_name(chats, "pieces"), unused_name(chats, "lengths")
     parts = F.transform(
         "turns",
         lambda t: F.struct(

@@ -15,6 +15,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A column name like `name` that `frame` doesn't have."""
+    taken = {c.lower() for c in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def connected(links: DataFrame) -> DataFrame:
     """`id` and `component`, the smallest id it is linked with, for every id in columns `a` and `b`.
 

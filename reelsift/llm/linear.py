@@ -23,6 +23,11 @@ class LinearModel:
     bias: float
     bits: int
 
+    @classmethod
+    def constant(cls, score: float, bits: int) -> LinearModel:
+        """A model that gives every text the same score, 0 or 1."""
+        return cls(np.zeros(0, np.int64), np.zeros(0, np.float32), 30.0 if score else -30.0, bits)
+
     def table(self) -> np.ndarray:
         out = np.zeros(1 << self.bits, np.float32)
         out[self.buckets] = self.weights

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm.bagminhash import signatures
-from reelsift.llm.components import connected, stored
+from reelsift.llm.components import connected, stored, unused_name
 from reelsift.llm.wordarrays import Block, blocks, mix, ngrams
 
 WORDS = 5
@@ -255,12 +255,12 @@ def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> Dat
     Of rows that share a doc_id one stays. Rows without a doc_id stay unless
     their words equal those of another document.
     """
+    kept, unnamed = unused_name(documents, "kept"), unused_name(documents, "unnamed_text")
     groups = near_duplicates(documents, threshold)
-    chosen = groups.where("doc_id <=> group_id").select(F.col("doc_id").alias("kept")).distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
+    chosen = groups.where("doc_id <=> group_id").select(F.col("doc_id").alias(kept)).distinct()
     return (
-        documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
-        .withColumn("_unnamed_text", unnamed)
-        .dropDuplicates(["doc_id", "_unnamed_text"])
-        .drop("_unnamed_text")
+        documents.join(chosen, F.col("doc_id").eqNullSafe(F.col(kept)), "left_semi")
+        .withColumn(unnamed, F.when(F.col("doc_id").isNull(), F.col("text")))
+        .dropDuplicates(["doc_id", unnamed])
+        .drop(unnamed)
     )

@@ -20,9 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.components import stored
 from reelsift.llm.wordtokens import ChunkTable, space_led_chunks
 
-#: Pieces packed together; each lot wastes at most about half a sequence.
+#: Pieces packed together, on average; no lot has many more than twice as many.
 LOT = 50_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -149,8 +150,10 @@ def pack_documents(
     however many documents there are; a repeated task packs alike.
     """
     pieces = token_pieces(documents, tokenizer, capacity.tokens, end_token)
+    pieces = stored(pieces, "pieces")
     mixed = F.xxhash64("doc_id", "piece", "start", "ids_crc32")
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every lot leaves a sequence or so part-filled, so there are no more lots than memory asks for.
+    tasks = max(1, -(-pieces.count() // LOT))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         following = TaskContext.get().partitionId() << 36
@@ -174,7 +177,7 @@ def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(b.num_rows for b in held) >= LOT:
+        if sum(b.num_rows for b in held) >= 2 * LOT:
             yield pa.Table.from_batches(held)
             held = []
     if held:

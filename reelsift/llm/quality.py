@@ -36,8 +36,14 @@ def ngram_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LinearModel:
-    """Learn `labels.quality` from at most `rows` documents outside the held-out quarter."""
+    """Learn `labels.quality` from at most `rows` documents outside the held-out quarter.
+
+    Without labels of both kinds nothing tells poor text from good, and every
+    document scores 1, so that none is dropped.
+    """
     features, targets = labelled_features(documents, labels, "quality", ngram_features, rows)
+    if not len(targets) or targets.min() == targets.max():
+        return LinearModel.constant(1.0, BITS)
     return fit_ftrl(features, targets, BITS)
 
 

@@ -103,9 +103,15 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 10) -> L
 
 
 def fit_classifier(features: list[np.ndarray], toxic: np.ndarray) -> LinearModel:
+    """A linear classifier of the label model's posteriors.
+
+    Where no term speaks for toxic text, for want of labels of both kinds or of
+    terms that set them apart, nothing can be held against a document, and all
+    score 0.
+    """
     voters = propose_voters(features, toxic)
     if not len(voters):
-        return fit_ftrl(features, toxic, BITS, l1=2.0, epochs=8)
+        return LinearModel.constant(0.0, BITS)
     votes = np.array([np.isin(voters, f) for f in features])
     posterior = fit_label_model(votes, toxic).posterior(votes.astype(float))
     return fit_ftrl(features, posterior, BITS, l1=2.0, epochs=8)

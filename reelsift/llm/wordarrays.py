@@ -28,21 +28,31 @@ SPACE_CLASS = np.minimum(BYTE_CLASS, 1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+#: A second sum is taken modulo this prime, as some strings collide modulo any power of two.
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 0x5BD1E995 % _PRIME
 
+_tables = [np.ones(1, np.uint64)] * 4
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverses
-    if len(_powers) < size:
+
+def _power_tables(size: int) -> list[np.ndarray]:
+    """Powers of both bases and of their inverses."""
+    global _tables
+    if len(_tables[0]) < size:
         size = max(size, BLOCK_BYTES + 1)
         tables = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
             tables.append(np.cumprod(table))
-        _powers, _inverses = tables
-    return _powers, _inverses
+        for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)):
+            table = np.ones(1, np.uint64)
+            while len(table) < size:
+                step = np.uint64(pow(base, len(table), _PRIME))
+                table = np.concatenate([table, table * step % np.uint64(_PRIME)])
+            tables.append(table[:size])
+        _tables = tables
+    return _tables
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -105,11 +115,17 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of each span's bytes, wherever it stands."""
-        powers, inverses = _power_tables(len(self.data) + 1)
+        size, prime = len(self.data), np.uint64(_PRIME)
+        powers, inverses, prime_powers, prime_inverses = _power_tables(size + 1)
         if self._prefix is None:
-            self._prefix = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum((self.data + np.uint64(1)) * powers[: len(self.data)], out=self._prefix[1:])
-        value = (self._prefix[ends] - self._prefix[starts]) * inverses[starts]
+            self._prefix = np.zeros((2, size + 1), np.uint64)
+            codes = self.data + np.uint64(1)
+            for sums, table in zip(self._prefix, (powers, prime_powers), strict=True):
+                # Products with the prime's powers stay under 2 ** 40, so their sum can't overflow in any text Spark holds.
+                np.cumsum(codes * table[:size], out=sums[1:])
+        first, second = self._prefix
+        value = (first[ends] - first[starts]) * inverses[starts]
+        value += mix((second[ends] - second[starts]) % prime * prime_inverses[starts] % prime)
         return mix(value + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
