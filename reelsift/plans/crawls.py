@@ -3,7 +3,7 @@ and hourly counts, fetch gaps, and merging fresh figures into the catalogue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.parsing import lenient_int
@@ -269,3 +269,55 @@ deciding AS (
 SELECT movie_id, CASE http_status WHEN 200 THEN 'add' ELSE 'remove' END AS action, crawled_at, title
 FROM deciding d
 WHERE (http_status = 200) <> EXISTS (SELECT 1 FROM listed l WHERE l.movie_id = d.movie_id)"""
+
+
+def trending_films(crawls: DataFrame, places: int = 20, span: int = 7) -> DataFrame:
+    """Each day's chart of films whose rating count grew most over the last ``span`` days.
+
+    A film's count on a day is that of its latest successful fetch so far, and
+    its gain the difference to its count ``span`` days earlier.  Films that grew
+    take ``places`` places per day, the largest gain first, ties to the smaller
+    id; ``previous_position`` is a film's place the day before, if it had one.
+
+    Only a fetch within the span can change a count, so each fetched day gives at
+    most ``span`` rows, and days on which a film stands still give none.
+    """
+    number = F.floor(F.unix_micros("crawled_at") / F.lit(86_400_000_000)).cast("int")
+    fetched = (
+        crawls.where("http_status = 200")
+        .select("movie_id", "crawled_at", "crawl_id", number.alias("day"), lenient_int("rating_count").cast("long").alias("count"))
+        .where("count IS NOT NULL")
+        .groupBy("movie_id", "day")
+        .agg(F.max_by("count", F.struct("crawled_at", "crawl_id")).alias("count"))
+    )
+    newest = fetched.agg(F.max("day")).scalar()
+    by_day = Window.partitionBy("movie_id").orderBy("day")
+    until = F.least(F.coalesce(F.lead("day").over(by_day) - 1, newest), F.col("day") + span - 1, newest)
+    daily = fetched.withColumn("until", until).select("movie_id", F.explode(F.sequence("day", "until")).alias("day"), "count")
+    earlier = F.last("count").over(by_day.rangeBetween(Window.unboundedPreceding, -span))
+    gains = daily.withColumn("gain", F.col("count") - earlier).where("gain > 0")
+    best = Window.partitionBy("day").orderBy(F.desc("gain"), "movie_id")
+    chart = gains.withColumn("position", F.row_number().over(best)).where(F.col("position") <= places)
+    before = F.lag(F.struct("day", "position")).over(by_day)
+    previous = F.when(before["day"] == F.col("day") - 1, before["position"])
+    return chart.select(F.date_from_unix_date("day").alias("day"), "position", "movie_id", "gain", previous.alias("previous_position"))
+
+
+def run_trending_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily chart of the twenty films gaining ratings fastest."""
+    return trending_films(_crawls(spark, tables_dir))
+
+
+TRENDING_FILMS_SQL = f"""WITH ok AS (
+  SELECT movie_id, crawled_at, crawl_id, CAST(timezone('UTC', crawled_at) AS DATE) AS day, {sql.lenient_int('rating_count')} AS rc
+  FROM movie_crawls WHERE http_status = 200),
+fetched AS (SELECT movie_id, day, CAST(arg_max(rc, (crawled_at, crawl_id)) AS BIGINT) AS rc FROM ok WHERE rc IS NOT NULL GROUP BY 1, 2),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM fetched),
+wanted AS (SELECT movie_id, day FROM (SELECT DISTINCT movie_id FROM fetched), days),
+counts AS (SELECT w.movie_id, w.day, f.rc FROM wanted w ASOF JOIN fetched f ON w.movie_id = f.movie_id AND w.day >= f.day),
+gains AS (SELECT n.day, n.movie_id, n.rc - b.rc AS gain FROM counts n JOIN counts b ON n.movie_id = b.movie_id AND b.day = n.day - 7),
+chart AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY gain DESC, movie_id) AS INTEGER) AS position, movie_id, gain
+  FROM gains WHERE gain > 0 QUALIFY position <= 20)
+SELECT c.day, c.position, c.movie_id, c.gain, p.position AS previous_position
+FROM chart c LEFT JOIN chart p ON p.movie_id = c.movie_id AND p.day = c.day - 1"""

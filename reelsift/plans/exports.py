@@ -38,7 +38,7 @@ from reelsift.plans.catalogue import (
 )
 from reelsift.plans.cleaning import CleaningReport, write_cleaned
 from reelsift.scratch import new_folder
-from reelsift.sources.csvfiles import MOVIE_COLUMNS, malformed_records, name_under, read_csv
+from reelsift.sources.csvfiles import FEED_COLUMNS, MOVIE_COLUMNS, malformed_records, name_under, read_csv
 
 
 def scan_exports(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
@@ -47,10 +47,6 @@ def scan_exports(spark: SparkSession, path: str, null_value: str | None = None)
     return read_csv(spark, path, MOVIE_COLUMNS, null_value)
 
 
-#: Columns that some daily feeds have besides those of the catalogue.
-FEED_COLUMNS = [*MOVIE_COLUMNS, "duration", "languages"]
-
-
 def combine_feeds(spark: SparkSession, path: str) -> DataFrame:
     """All records of daily feeds whose files differ in columns and their order.
 

@@ -39,6 +39,9 @@ MOVIE_COLUMNS = [
     "summary",
 ]
 
+# The same and those that some daily feeds have besides.
+FEED_COLUMNS = [*MOVIE_COLUMNS, "duration", "languages"]
+
 
 def plain_path(path: Column) -> Column:
     """A file path as it was named: Spark reports spaces and other characters percent-encoded."""
