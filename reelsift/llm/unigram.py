@@ -3,45 +3,104 @@
 The best split of a word into pieces is found from left to right, so it is
 shared by all words that begin alike. Distinct words of a batch form a trie;
 every node is scored once, level by level, from the nodes above it.
+
+Files made by pair merging hold ranks of pieces instead of probabilities, so
+these are taken from the corpus: how often the file's own encoder uses each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelsift.llm.wordarrays import Block
+from reelsift.llm.wordarrays import Block, distinct
 from reelsift.llm.wordtokens import ChunkTable
 
-#: Marks the start of a word in the vocabulary.
-START = "▁"
+#: Stands for a space in the vocabulary.
+SPACE = "▁"
+
+# Class of each byte: 0 white space other than a space, 1 a space, 2 part of a word.
+_KIND = np.full(256, 2, np.uint8)
+_KIND[9:14] = 0
+_KIND[32] = 1
+_WHITE = " \t\n\v\f\r"
+
+
+def text_chunks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts that begin with a space into words with the space before them, further spaces, and other white space."""
+    kind = _KIND[block.data]
+    edges = np.flatnonzero(kind[1:] != kind[:-1]) + 1
+    led = (kind[edges] == 2) & (kind[edges - 1] == 1)
+    starts = distinct(np.concatenate([edges - led, block.offsets[:-1]]))
+    starts = starts[starts < len(kind)]
+    return np.searchsorted(block.offsets, starts, "right") - 1, starts, np.append(starts[1:], len(kind))
+
+
+def _led(texts: pa.Array) -> pa.Array:
+    """Texts with a space in front, as the vocabulary takes them; empty ones stay empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
+    return pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, texts, nothing))
+
+
+def vocabulary_pieces(model) -> list[int]:
+    """Ids of the pieces that are text, most frequent first."""
+    return [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+
+
+def _encoded(model, chunks: list[str]) -> list[np.ndarray]:
+    """Piece ids of chunks. The encoder puts a space before every text, which a chunk has already or mustn't get."""
+    led = [c.startswith(" ") for c in chunks]
+    found = model.encode([c[1:] if x else "\n" + c for c, x in zip(chunks, led, strict=True)], num_threads=1)
+    space = [model.piece_to_id(SPACE)]
+    return [np.array((ids or space) if x else ids[2:], np.uint32) for ids, x in zip(found, led, strict=True)]
 
 
-def zipf_vocabulary(path: str) -> dict[str, float]:
-    """Pieces of a SentencePiece model with log-probabilities by Zipf's law over their order in the file.
+def piece_counts(documents: DataFrame, path: str) -> DataFrame:
+    """`piece` (its id) and `n`, how often the encoder of a SentencePiece file uses it over all texts."""
 
-    Files made by pair merging hold ranks instead of probabilities; the order
-    is that of frequency.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=path)
+        table = ChunkTable(lambda chunks: _encoded(model, chunks), text_chunks)
+        total = np.zeros(model.get_piece_size(), np.int64)
+        for batch in batches:
+            for _, ids, _ in table.texts(_led(batch.column("text"))):
+                total += np.bincount(ids, minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
+
+    return documents.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+
+
+def piece_scores(documents: DataFrame, path: str) -> dict[str, float]:
+    """Log-probability of each piece of a SentencePiece file in the corpus.
+
+    Zipf's law over the order in the file counts as one further use of each
+    piece on average, so pieces that the corpus lacks have a score too. The
+    driver gets one number for each piece of the vocabulary.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    pieces = [
-        model.id_to_piece(i)
-        for i in range(model.get_piece_size())
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
-    ]
-    total = math.log(sum(1 / r for r in range(1, len(pieces) + 1)))
-    return {p: -math.log(r) - total for r, p in enumerate(pieces, 1)}
+    pieces = vocabulary_pieces(model)
+    used = {r.piece: r.n for r in piece_counts(documents, path).collect()}
+    harmonic = sum(1 / r for r in range(1, len(pieces) + 1))
+    uses = [used.get(i, 0) + len(pieces) / (r * harmonic) for r, i in enumerate(pieces, 1)]
+    total = math.log(sum(uses))
+    return {model.id_to_piece(i): math.log(n) - total for i, n in zip(pieces, uses, strict=True)}
 
 
 class TrieCounter:
-    """Counts the pieces in the likeliest split of words.
+    """Counts the pieces in the likeliest split of strings.
 
     A character that is no piece counts as one token for each of its UTF-8
     bytes, each less likely than any piece by a factor of e**10.
@@ -58,8 +117,8 @@ class TrieCounter:
         self.unknown = float(self.scores.min()) - 10
 
     def count(self, words: list[str]) -> np.ndarray:
-        """Tokens of each word, taken as the start of a word in running text."""
-        data, starts, ends = _code_points([START + w for w in words])
+        """Tokens of each string; none may be empty."""
+        data, starts, ends = _code_points([w.replace(" ", SPACE) for w in words])
         sizes = ends - starts
         start = np.repeat(starts, sizes)
         place = np.arange(len(data.data))
@@ -98,28 +157,36 @@ def _code_points(strings: list[str]) -> tuple[Block, np.ndarray, np.ndarray]:
     return Block(0, 1, data, np.array([0, len(data)])), np.append(0, ends[:-1]), ends
 
 
-@cache
-def _chunk_counts(model: str) -> ChunkTable:
-    """Token counts of words, kept for all tasks of a worker process."""
-    counter = TrieCounter(zipf_vocabulary(model))
-    return ChunkTable(lambda words: counter.count(words).reshape(-1, 1), lambda block: block.spans())
+@lru_cache(maxsize=1)
+def _chunk_counts(vocabulary: tuple[tuple[str, float], ...]) -> ChunkTable:
+    """Tokens and words of chunks, kept for all tasks of a worker process."""
+    counter = TrieCounter(dict(vocabulary))
+
+    def count(chunks: list[str]) -> np.ndarray:
+        return np.stack([counter.count(chunks), [c[-1] not in _WHITE for c in chunks]], 1)
+
+    return ChunkTable(count, text_chunks)
 
 
-def token_counts(documents: DataFrame, model: str) -> DataFrame:
+def token_counts(documents: DataFrame, path: str, scores: dict[str, float] | None = None) -> DataFrame:
     """n_tokens and n_words of every document, from its whole text.
 
-    Words are runs without ASCII white space. A NULL or empty text has none.
-    Repeated rows are counted each; columns other than doc_id and text are not
-    read. `model` is a SentencePiece file that every executor can read.
+    `path` is a SentencePiece file that every executor can read. Unless `scores`
+    of its pieces are given, they are taken from these documents. Words are runs
+    without ASCII white space; white space itself counts as tokens too. A NULL
+    or empty text has none. Repeated rows are counted each; columns other than
+    doc_id and text are not read.
     """
+    vocabulary = tuple((scores or piece_scores(documents, path)).items())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _chunk_counts(model)
+        table = _chunk_counts(vocabulary)
         for batch in batches:
-            for first, counts, bounds in table.texts(batch.column("text")):
-                total = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+            for first, values, bounds in table.texts(_led(batch.column("text"))):
+                total = np.zeros((len(values) // 2 + 1, 2), np.int64)
+                np.cumsum(values.reshape(-1, 2), axis=0, out=total[1:])
+                tokens, words = np.diff(total[bounds // 2], axis=0).T
                 ids = batch.column("doc_id").slice(first, len(bounds) - 1)
-                columns = [ids, pa.array(np.diff(total[bounds])), pa.array(np.diff(bounds))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_words"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(tokens), pa.array(words)], ["doc_id", "n_tokens", "n_words"])
 
     return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long, n_words long")

@@ -70,8 +70,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES, otherwis
     a NULL rule. A NULL url has an empty host and path. Repeated rows are judged
     each. Columns other than page_id and url are not read.
 
-    Rows are dealt out evenly by row number, whatever their host, and each
-    share is swept with its own copy of the rules' bounds, so a host with most
+    Rows are dealt out by a hash of id and address, so a repeated task deals
+    them alike, and each share is swept with its own copy of the rules' bounds.
+    Pages of one host go to all shares, so a host with most
     of the pages takes no longer than others. The rules are a list given by the
     caller; each page carries those of its own host and the domains above it.
     """
@@ -79,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = DEFAULT_RULES, otherwis
     shares = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     host, path = host_and_path(F.col("url"))
     rows = pages.select(
-        (F.xxhash64(F.monotonically_increasing_id()) % shares).alias("share"), "page_id", host.alias("host"), path.alias("path")
+        (F.xxhash64("page_id", "url") % shares).alias("share"), "page_id", host.alias("host"), path.alias("path")
     ).select(
         F.abs("share").cast("int").alias("share"),
         F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit(".")).alias("key"),

@@ -129,13 +129,23 @@ def test_repeated_passage_drops_text(spark):
     assert kept == {1: True, 2: False}
 
 
+def test_piece_counts_match_encoder(documents, empty):
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    want = Counter(i for _, t in texts_of(documents) for i in library.encode(t))
+    assert {r.piece: r.n for r in unigram.piece_counts(documents, path).collect()} == want
+    assert unigram.piece_counts(empty, path).count() == 0
+
+
 def test_token_counts_match_brute_force(documents, empty):
     path = tokenizer_file("piece_bpe_32k.model")
-    vocabulary = unigram.zipf_vocabulary(path)
+    vocabulary = unigram.piece_scores(documents, path)
     unknown = min(vocabulary.values()) - 10
 
     def tokens(word):
-        word, best = unigram.START + word, [(0.0, 0)]
+        word, best = word.replace(" ", "▁"), [(0.0, 0)]
         for end in range(1, len(word) + 1):
             options = []
             for size in range(1, min(end, 50) + 1):
@@ -150,8 +160,9 @@ def test_token_counts_match_brute_force(documents, empty):
         return best[-1][1]
 
     def expected(doc_id, text):
-        words = Counter(re.findall(r"[^\x20\x09-\x0D]+", text))
-        return doc_id, sum(n * tokens(w) for w, n in words.items()), sum(words.values())
+        # A word takes the space before it along; other white space stands by itself.
+        chunks = Counter(re.findall(r" ?[^\x20\x09-\x0D]+| +(?= [^\x20\x09-\x0D])| +|[\x09-\x0D]+", " " + text if text else ""))
+        return doc_id, sum(n * tokens(c) for c, n in chunks.items()), len(re.findall(r"[^\x20\x09-\x0D]+", text))
 
     assert Counter(map(tuple, unigram.token_counts(documents, path).collect())) == Counter(expected(*d) for d in texts_of(documents))
     assert unigram.token_counts(empty, path).count() == 0
