@@ -32,6 +32,9 @@ _KIND[9:14] = 0
 _KIND[32] = 1
 _WHITE = " \t\n\v\f\r"
 
+#: Texts looked at together. Corpora of ever new words make each batch's working arrays large.
+_TEXTS = 1000
+
 
 def text_chunks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts that begin with a space into words with the space before them, further spaces, and other white space."""
@@ -50,6 +53,12 @@ def _led(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, texts, nothing))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _TEXTS):
+            yield batch.slice(first, _TEXTS)
+
+
 def vocabulary_pieces(model) -> list[int]:
     """Ids of the pieces that are text, most frequent first."""
     return [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -72,7 +81,7 @@ def piece_counts(documents: DataFrame, path: str) -> DataFrame:
         model = SentencePieceProcessor(model_file=path)
         table = ChunkTable(lambda chunks: _encoded(model, chunks), text_chunks)
         total = np.zeros(model.get_piece_size(), np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             for _, ids, _ in table.texts(_led(batch.column("text"))):
                 total += np.bincount(ids, minlength=len(total))
         used = np.flatnonzero(total)
@@ -181,7 +190,7 @@ def token_counts(documents: DataFrame, path: str, scores: dict[str, float] | Non
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _chunk_counts(vocabulary)
-        for batch in batches:
+        for batch in _parts(batches):
             for first, values, bounds in table.texts(_led(batch.column("text"))):
                 total = np.zeros((len(values) // 2 + 1, 2), np.int64)
                 np.cumsum(values.reshape(-1, 2), axis=0, out=total[1:])
