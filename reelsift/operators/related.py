@@ -1,99 +1,105 @@
 """The most similar rows of a table by the tags they share.
 
 Rows with equal tags are equally similar to any other row, so similarity is
-worked out between distinct tag sets only.  Tag sets meet through an inverted
-index that lists each set under its rarest tags first: two sets of at least a
-given similarity share a tag among the first few of both, and common tags stand
-last.  High similarities are looked for first; only sets that still lack
-neighbours go on to lower ones, where more of their tags count.
+worked out between distinct tag sets only.  An index holds, for every
+combination of tags, the few sets that come first among those having all of
+them: the fewer other tags a set has, the more similar it is to any set that
+shares the combination.  A set finds its neighbours under the combinations of
+its own tags, so sets are never compared with all others that share a tag.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelsift.scratch import stored
 
-#: Similarities looked for in turn.  The last one takes every shared tag.
-LEVELS = (0.6, 0.4, 0.0)
-#: Most tag sets under one tag that one task compares with others.
+#: Longer sets have too many combinations; they are compared with every set.
+MOST_TAGS = 10
+#: About how many sets one task compares with the long ones.
 BLOCK_SETS = 5_000
 
+PAIR = ("key", "other_key", "other_priority", "other_held")
+
 
 def tag_sets(rows: DataFrame, k: int) -> DataFrame:
-    """Distinct tag sets with their first k + 1 rows, and their tags, as hashes, from rarest to most common.
+    """Distinct tag sets with their first k + 1 rows.
 
     ``rows`` has ``id``, ``tags`` (sorted, no repeats) and ``priority``, which
     puts larger values first among equally similar rows.  A set's ``key`` is the
-    id of its first row.
+    id of its first row, ``priority`` that row's and ``held`` the number of rows kept.
     """
     first = Window.partitionBy("tags").orderBy(F.desc_nulls_last("priority"), "id")
     kept = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
-    members = F.sort_array(F.collect_list(F.struct("place", "id", "priority")))
-    sets = stored(kept.groupBy("tags").agg(members.alias("members")).withColumn("key", F.col("members")[0]["id"]), "tag-sets")
-    listed = sets.select("key", F.explode("tags").alias("tag"))
-    common = listed.groupBy("tag").agg(F.count("*").alias("sets"))
-    ordered = listed.join(common, "tag").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("sets", F.xxhash64("tag").alias("tag")))).alias("ranked"))
-    return sets.join(ordered, "key").select("key", "tags", "ranked", "members")
+    sets = kept.groupBy("tags").agg(F.sort_array(F.collect_list(F.struct("place", "id", "priority"))).alias("members"))
+    head = F.col("members")[0]
+    return sets.select(head["id"].alias("key"), "tags", F.size("tags").alias("size"), head["priority"].alias("priority"), F.size("members").alias("held"), "members")
 
 
-def _listed(sets: DataFrame, level: float) -> DataFrame:
-    """Each set under every tag, or pair of tags, that it can share first with a set of at least this similarity.
+def _combinations(tags: Column) -> Column:
+    """Every combination of one or more tags, as hashes in the order of ``tags``."""
+    none = F.array(F.array().cast("array<bigint>"))
+    found = F.aggregate(tags, none, lambda found, t: F.concat(found, F.transform(found, lambda some: F.array_append(some, F.xxhash64(t)))))
+    return F.filter(found, lambda some: F.size(some) > 0)
 
-    A set of n tags shares at least ``level * n`` of them with such a set.  Where
-    that is one tag, single tags find the other set; where it is more, pairs do,
-    which few sets have in common.  The other set may need more than this one, so
-    sets that need one tag are listed under their pairs too.
-    """
-    size = F.size("tags")
-    need = F.greatest(F.ceil(size * level - 1e-9).cast("int"), F.lit(1))
-    rows = sets.select("key", F.transform("ranked", lambda t: t["tag"]).alias("tags"), "ranked").withColumn("need", need)
-
-    def pairs(tags: Column) -> Column:
-        return F.flatten(F.transform(tags, lambda x, i: F.transform(F.slice(tags, i + 2, F.size(tags)), lambda y: F.array(x, y))))
-
-    single = F.when(F.col("need") == 1, F.transform("ranked", lambda t: F.array(t)))
-    # The first two shared tags stand before the last need - 2 tags.
-    double = pairs(F.slice("ranked", F.lit(1), size - F.greatest(F.col("need"), F.lit(2)) + 2))
-    keys = F.concat(F.coalesce(single, F.array().cast("array<array<struct<sets: long, tag: long>>>")), double)
-    return rows.select("key", "tags", "need", F.explode(keys).alias("at")).select(
-        "key",
-        "tags",
-        "need",
-        F.transform("at", lambda t: t["tag"]).alias("shared"),
-        # No more sets have all these tags than have the rarest.
-        F.ceil(F.col("at")[0]["sets"] / BLOCK_SETS).alias("blocks"),
-    )
+
+def _listed(sets: DataFrame) -> DataFrame:
+    """Each set under every combination of its tags."""
+    return sets.where(F.col("size") <= MOST_TAGS).withColumn("shared", F.explode(_combinations(F.col("tags"))))
 
 
-def _pairs(asking: DataFrame, sets: DataFrame, level: float) -> DataFrame:
-    """Pairs of tag sets at least this similar, each once.
+def _as_other(sets: DataFrame, *columns: str | Column) -> DataFrame:
+    return sets.select(*[F.col(c).alias("other_" + c) for c in ("key", "size", "priority", "held")], *columns)
 
-    Sets under a common tag are dealt to blocks on both sides, and each block of
-    one side meets each of the other, so no task holds all sets of a tag.
+
+def _index(sets: DataFrame, k: int) -> DataFrame:
+    """The first k + 1 sets having each combination of tags.
+
+    Where a set shares just this combination with a later one, it is at least as
+    similar to each of these, which also come first among equally similar ones.
     """
+    first = Window.partitionBy("shared").orderBy("size", F.desc_nulls_last("priority"), "key")
+    kept = _listed(sets).select("shared", "key", "size", "priority", "held").withColumn("place", F.row_number().over(first))
+    return _as_other(kept.where(F.col("place") <= k + 1), "shared")
+
+
+def _similarity(shared: Column) -> Column:
+    return (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity")
+
+
+def _met(asking: DataFrame, index: DataFrame) -> DataFrame:
+    """Sets found under the combinations asked for; their similarity is at least the one given."""
+    return asking.select("shared", "key", "size").join(index, "shared").select(*PAIR, _similarity(F.size("shared")))
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("key").orderBy(F.desc("similarity"), F.desc_nulls_last("other_priority"), "other_key")
+
+
+def _met_long(sets: DataFrame, k: int) -> DataFrame:
+    """The first k + 1 sets for each set, out of the pairs that share a tag and have a set too long for the index."""
+    # A fixed number of partitions: the sets are small, but comparing them isn't, so they mustn't be merged.
+    dealt = sets.repartition(sets.count() // BLOCK_SETS + 1, "key")
+    # Stored, so that Spark knows how few they are and sends them to every block.
+    long = stored(sets.where(F.col("size") > MOST_TAGS), "long-tag-sets")
+
+    def pairs(asking: DataFrame, others: DataFrame) -> DataFrame:
+        met = asking.select("key", "size", "tags").join(_as_other(others, F.col("tags").alias("other_tags")), F.arrays_overlap("tags", "other_tags"))
+        return met.select(*PAIR, _similarity(F.size(F.array_intersect("tags", "other_tags"))))
+
+    met = pairs(dealt, long).union(pairs(long, dealt.where(F.col("size") <= MOST_TAGS)))
+    return met.withColumn("place", F.row_number().over(_best_first())).where(F.col("place") <= k + 1).drop("place")
+
 
-    def dealt(side: DataFrame, own: str, other: str, prefix: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-        named = [F.col(c).alias(prefix + c) for c in ("key", "tags", "need")]
-        placed = side.select("shared", F.pmod(F.xxhash64("key"), F.col("blocks")).alias(own), every.alias(other), *named)
-        # A fixed number of partitions: the lists are small, but comparing them isn't, so they mustn't be merged.
-        return placed.repartition(parts, "shared", "left", "right")
-
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = dealt(_listed(asking, level), "left", "right", "")
-    right = dealt(_listed(sets, level), "right", "left", "other_")
-    common = F.array_intersect("tags", "other_tags")
-    smaller, larger = F.least(F.size("tags"), F.size("other_tags")), F.greatest(F.size("tags"), F.size("other_tags"))
-    width = F.least(F.greatest("need", "other_need"), F.lit(2))
-    met = left.join(right, ["shared", "left", "right"]).where((smaller >= larger * level - 1e-9) & (F.size("shared") == width))
-    # A pair that meets under several tags counts under the first ones only.
-    once = met.where(F.slice(common, F.lit(1), width) == F.col("shared"))
-    similarity = F.size(common) / (F.size("tags") + F.size("other_tags") - F.size(common))
-    return once.select("key", "other_key", similarity.alias("similarity")).where(F.col("similarity") >= level - 1e-9)
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """The first k + 1 sets for each set; ``rows`` counts the rows held up to each."""
+    # A pair that meets under several combinations is as similar as the largest says.
+    once = pairs.repartition("key").groupBy(*PAIR).agg(F.max("similarity").alias("similarity"))
+    best = _best_first()
+    so_far = F.sum("other_held").over(best.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Every set holds a row, so the first k + 1 sets hold the first k + 1 rows.
+    return once.withColumns({"place": F.row_number().over(best), "rows": so_far}).where(F.col("place") <= k + 1).drop("place")
 
 
 def most_similar(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -105,18 +111,17 @@ def most_similar(rows: DataFrame, k: int = 10) -> DataFrame:
     a row without tags gets none and is never related.  ``id`` must be unique.
     """
     rows = rows.where(F.size("tags") > 0).withColumn("tags", F.array_sort(F.array_distinct("tags")))
-    sets = stored(tag_sets(rows, k), "ranked-tag-sets")
-    heads = sets.select(F.col("key").alias("other_key"), F.size("members").alias("held"), F.col("members")[0]["priority"].alias("priority"))
-    asking, found = sets, []
-    for level in LEVELS:
-        best = Window.partitionBy("key").orderBy(F.desc("similarity"), F.desc_nulls_last("priority"), "other_key")
-        near = _pairs(asking, sets, level).join(heads, "other_key").withColumn("place", F.row_number().over(best))
-        # Every set holds a row, so the first k + 1 sets hold the first k + 1 rows.
-        near = stored(near.where(F.col("place") <= k + 1), "similar-sets")
-        done = near.groupBy("key").agg(F.sum("held").alias("held")).where((F.col("held") > k) | F.lit(level == 0)).select("key")
-        found.append(near.join(done, "key", "left_semi").select("key", "other_key", "similarity"))
-        asking = asking.join(done, "key", "left_anti")
-    return _unfolded(rows, sets, reduce(DataFrame.union, found), k)
+    sets = stored(tag_sets(rows, k), "tag-sets")
+    index = stored(_index(sets, k), "tag-combinations")
+    # Most sets find enough rows that lack at most one of their tags.
+    close = _met(_listed(sets).where(F.size("shared") >= F.col("size") - 1), index)
+    near = stored(_nearest(close.union(_met_long(sets, k)), k), "close-sets")
+    # Sharing c of n tags makes a set at most c / n similar: ask only where that can beat the rows found.
+    reached = near.groupBy("key").agg(F.coalesce(F.max(F.when(F.col("rows") > k, F.col("similarity"))), F.lit(0.0)).alias("reached"))
+    lacking = sets.join(reached, "key").where((F.col("size") - 2) / F.col("size") >= F.col("reached"))
+    left = (F.size("shared") < F.col("size") - 1) & (F.size("shared") / F.col("size") >= F.col("reached"))
+    similar = stored(_nearest(near.drop("rows").union(_met(_listed(lacking).where(left), index)), k), "similar-sets")
+    return _unfolded(rows, sets, similar.select("key", "other_key", "similarity"), k)
 
 
 def _unfolded(rows: DataFrame, sets: DataFrame, similar: DataFrame, k: int) -> DataFrame:

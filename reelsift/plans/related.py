@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.tags import nonempty_tags
 from reelsift.operators.related import most_similar
 from reelsift.plans.catalogue import valid_movies
+from reelsift.scratch import stored
 from reelsift.sources.tables import read_table
 
 
@@ -28,9 +29,9 @@ def similar_movies(valid: DataFrame, k: int = 10) -> DataFrame:
     tags.  Among equally similar films those with more ratings come first, then
     the smaller ``movie_id``.
     """
-    films = valid.select(F.col("movie_id").alias("id"), film_tags().alias("tags"), F.col("rating_count").alias("priority"))
-    titles = valid.select(F.col("movie_id").alias("related_id"), F.col("title").alias("related_title"))
-    return most_similar(films, k).join(titles, "related_id").select(
+    films = stored(valid.select(F.col("movie_id").alias("id"), film_tags().alias("tags"), F.col("rating_count").alias("priority"), "title"), "tagged-films")
+    titles = films.select(F.col("id").alias("related_id"), F.col("title").alias("related_title"))
+    return most_similar(films.drop("title"), k).join(titles, "related_id").select(
         F.col("id").alias("movie_id"), "position", F.col("related_id").alias("related_movie_id"), "related_title", "similarity"
     )
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from reelsift.operators import related
@@ -41,6 +43,30 @@ def test_most_similar_matches_brute_force(spark, monkeypatch, block):
     assert {i: [(j, round(s, 9)) for j, s in x] for i, x in got.items()} == {i: [(j, round(s, 9)) for j, s in x] for i, x in want.items()}
 
 
+@pytest.mark.parametrize("most", [0, 3])
+def test_sets_of_many_tags_find_all_others(spark, monkeypatch, most):
+    monkeypatch.setattr(related, "MOST_TAGS", most)
+    draw = random.Random(5)
+    rows = [(i, [f"t{int(15 * draw.random() ** 2)}" for _ in range(draw.randint(1, 8))], draw.choice([None, 1, 2])) for i in range(200)]
+    found = related.most_similar(spark.createDataFrame(rows, "id int, tags array<string>, priority int"), 4).collect()
+    got = {i: [] for i, _, _ in rows}
+    for r in sorted(found, key=lambda r: r.position):
+        got[r.id].append((r.related_id, round(r.similarity, 9)))
+    assert got == {i: [(j, round(s, 9)) for j, s in x] for i, x in brute_force(rows, 4).items()}
+
+
+def test_sets_sharing_common_tags_are_not_all_compared(spark):
+    # 30,000 different sets share two tags: 900 million pairs take minutes, looking up the first few takes seconds.
+    rows = spark.range(30_000).select("id", F.array(F.lit("a"), F.lit("b"), F.concat(F.lit("c"), "id"), F.concat(F.lit("d"), "id")).alias("tags"), F.col("id").alias("priority"))
+    start = time.monotonic()
+    found = related.most_similar(rows, 3).groupBy("position", "related_id", F.round("similarity", 6).alias("similarity")).count().collect()
+    assert time.monotonic() - start < 60
+    # Each set gets the three others of highest priority.
+    top = {(r.position, r.related_id): r["count"] for r in found}
+    assert top == {(1, 29999): 29999, (1, 29998): 1, (2, 29998): 29998, (2, 29997): 2, (3, 29997): 29997, (3, 29996): 3}
+    assert {r.similarity for r in found} == {0.333333}
+
+
 def test_every_valid_film_gets_related_films(spark):
     found = run_similar_movies(spark, tables_dir("odd")).toPandas()
     assert (found.groupby("movie_id").size() == 10).all()
